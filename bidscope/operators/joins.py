@@ -1,0 +1,26 @@
+"""Lookup joins against side tables whose size is checked before broadcasting.
+
+Dictionaries, stop lists and the geo-cell cache are small today, but nothing
+guarantees it.  :func:`bounded_broadcast` counts at most ``max_rows + 1`` rows
+of the side table (a bounded job) and hints a broadcast only when the table
+fits; otherwise the join is left to Spark, which shuffles both sides and lets
+adaptive execution split skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table, in rows, that is copied to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``side`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return side.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint if it is proven small, else unchanged."""
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
