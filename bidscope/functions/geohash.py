@@ -20,10 +20,10 @@ _SCALE = float(1 << _BITS)
 
 def _spread_bits(v: Column) -> Column:
     """Move bit i of a 15-bit integer to bit 2i (a Morton spread)."""
-    v = F.bitwise_or(v, F.shiftleft(v, 8)).bitwiseAND(0x00FF00FF)
-    v = F.bitwise_or(v, F.shiftleft(v, 4)).bitwiseAND(0x0F0F0F0F)
-    v = F.bitwise_or(v, F.shiftleft(v, 2)).bitwiseAND(0x33333333)
-    v = F.bitwise_or(v, F.shiftleft(v, 1)).bitwiseAND(0x55555555)
+    v = v.bitwiseOR(F.shiftleft(v, 8)).bitwiseAND(0x00FF00FF)
+    v = v.bitwiseOR(F.shiftleft(v, 4)).bitwiseAND(0x0F0F0F0F)
+    v = v.bitwiseOR(F.shiftleft(v, 2)).bitwiseAND(0x33333333)
+    v = v.bitwiseOR(F.shiftleft(v, 1)).bitwiseAND(0x55555555)
     return v
 
 
@@ -31,7 +31,7 @@ def geohash6(lon: Column, lat: Column) -> Column:
     """Geohash of precision 6 for a point; callers guard the coordinate range."""
     x = F.floor((lon + 180.0) / 360.0 * _SCALE)
     y = F.floor((lat + 90.0) / 180.0 * _SCALE)
-    code = F.bitwise_or(F.shiftleft(_spread_bits(x), 1), _spread_bits(y))
+    code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
         F.substr(alphabet, F.shiftright(code, 25 - 5 * i).bitwiseAND(31) + 1, F.lit(1))

@@ -16,6 +16,7 @@ from bidscope.operators.dimensions import decode_dimensions, os_label, device_la
 from bidscope.sources.adlog import read_adlog
 from bidscope.sources.dictionaries import load_app_dict_tab
 from bidscope.sources.tables import read_table, table_path
+from bidscope.plans.sql_parts import TAB_DICT
 
 
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,9 +151,7 @@ _FILLED_LOG = """(SELECT sessionid,
     coalesce(winprice, 0.0) AS winprice, coalesce(adpayment, 0.0) AS adpayment
   FROM adlog)"""
 
-_TAB_DICT = """(SELECT f[5] AS appid, arg_max(f[2], line_no) AS dict_name
-  FROM (SELECT string_split(line, chr(9)) AS f, line_no FROM app_dict_lines)
-  WHERE len(f) >= 5 GROUP BY f[5])"""
+_TAB_DICT = TAB_DICT
 
 
 def _report_sql(select_dims: str, group_dims: str, source: str, compat: bool = False) -> str:
