@@ -31,9 +31,9 @@ def _norm(value, digits: int):
         return round(value, digits) + 0.0
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.asDict().items()))
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if hasattr(value, "isoformat"):
         return value.isoformat()
@@ -48,10 +48,6 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _relative_digits(rows):
-    return rows
-
-
 def assert_same_rows(spark_result: list[tuple], duck_result: list[tuple], digits: int = 6) -> None:
     """Multiset equality of rows; floats compared after rounding to ``digits``."""
     left = Counter(tuple(_norm(v, digits) for v in r) for r in spark_result)
