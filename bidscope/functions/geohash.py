@@ -27,10 +27,17 @@ def _spread_bits(v: Column) -> Column:
     return v
 
 
-def geohash6(lon: Column, lat: Column) -> Column:
-    """Geohash of precision 6 for a point; callers guard the coordinate range."""
-    x = F.floor((lon + 180.0) / 360.0 * _SCALE)
-    y = F.floor((lat + 90.0) / 180.0 * _SCALE)
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row.
+
+    The one-element ``transform`` binds ``value`` to a lambda variable, so the
+    body may read it many times; the optimizer cannot copy the defining
+    expression into each use, even when it moves filters around.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _encode(x: Column, y: Column) -> Column:
     code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
@@ -38,3 +45,12 @@ def geohash6(lon: Column, lat: Column) -> Column:
         for i in range(6)
     ]
     return F.concat(*chars)
+
+
+def geohash6(lon: Column, lat: Column) -> Column:
+    """Six-character geohash of a point; callers guard the coordinate range."""
+    grid = F.struct(
+        F.floor((lon + 180.0) / 360.0 * _SCALE).alias("x"),
+        F.floor((lat + 90.0) / 180.0 * _SCALE).alias("y"),
+    )
+    return bind(grid, lambda g: _encode(g["x"], g["y"]))

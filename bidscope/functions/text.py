@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 # U+0009..U+000D and U+001C..U+001F, the space, and the Unicode space,
 # line and paragraph separators except the no-break spaces U+00A0, U+2007
 # and U+202F.
-WHITESPACE_CLASS = (
-    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
-    r"\x{2028}\x{2029}\x{205F}\x{3000}"
+WHITESPACE_CODES = (
+    list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x1680]
+    + list(range(0x2000, 0x2007)) + list(range(0x2008, 0x200B))
+    + [0x2028, 0x2029, 0x205F, 0x3000]
 )
-_NON_BLANK = f"[^{WHITESPACE_CLASS}]"
+WHITESPACE_CHARS = "".join(chr(code) for code in WHITESPACE_CODES)
 
 
 def is_non_blank(col: Column) -> Column:
-    """True when the text holds at least one non-white-space character."""
-    return F.coalesce(col.rlike(_NON_BLANK), F.lit(False))
+    """True when the text holds at least one non-white-space character.
+
+    Stripping the white-space set from both ends leaves text exactly when a
+    non-blank character exists; ``btrim`` is far cheaper than a regex.
+    """
+    return F.coalesce(F.btrim(col, F.lit(WHITESPACE_CHARS)) != "", F.lit(False))
 
 
 def utf16_length(col: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.geohash import geohash6
+from bidscope.functions.geohash import bind, geohash6
 from bidscope.functions.parsing import lenient_double
 from bidscope.functions.text import drop_empty
 from bidscope.operators.joins import bounded_broadcast
@@ -27,12 +27,16 @@ LON_MIN, LON_MAX = 73.0, 136.0
 LAT_MIN, LAT_MAX = 3.0, 53.0
 
 
-def event_lon() -> Column:
-    return lenient_double(F.col("longed"))
+def event_point() -> Column:
+    """``struct(lon, lat)``: the event coordinates parsed leniently as doubles."""
+    return F.struct(
+        lenient_double(F.col("longed")).alias("lon"), lenient_double(F.col("lat")).alias("lat")
+    )
 
 
-def event_lat() -> Column:
-    return lenient_double(F.col("lat"))
+def point_cell(point: Column) -> Column:
+    """Geohash cell of a ``struct(lon, lat)`` inside the box, else null."""
+    return bind(point, lambda p: F.when(in_box(p["lon"], p["lat"]), geohash6(p["lon"], p["lat"])))
 
 
 def in_box(lon: Column, lat: Column) -> Column:
@@ -42,8 +46,7 @@ def in_box(lon: Column, lat: Column) -> Column:
 
 def with_cell(log: DataFrame, out_col: str = "cell") -> DataFrame:
     """Add the event's geohash cell; null when the point is outside the box."""
-    lon, lat = event_lon(), event_lat()
-    return log.withColumn(out_col, F.when(in_box(lon, lat), geohash6(lon, lat)))
+    return log.withColumn(out_col, point_cell(event_point()))
 
 
 def cache_table(geo_cells: DataFrame) -> DataFrame:
@@ -70,11 +73,10 @@ def cell_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
     Each cell comes with its smallest point, ordering by longitude and then
     latitude, as the one point to geocode.
     """
-    lon, lat = event_lon(), event_lat()
-    points = log.select(
-        F.when(in_box(lon, lat), geohash6(lon, lat)).alias("cell"),
-        lon.alias("lon"), lat.alias("lat"),
-    ).where(F.col("cell").isNotNull())
+    pointed = log.select(event_point().alias("p"))
+    points = pointed.select(point_cell(F.col("p")).alias("cell"), "p.lon", "p.lat").where(
+        F.col("cell").isNotNull()
+    )
     smallest = points.groupBy("cell").agg(F.min(F.struct("lon", "lat")).alias("p"))
     missing = smallest.join(cache.select("cell"), "cell", "left_anti")
     return missing.select("cell", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))

@@ -38,11 +38,7 @@ def with_user_ids(log: DataFrame) -> DataFrame:
 
 def identity_edges(log_with_ids: DataFrame) -> DataFrame:
     """``(src, dst)``: a star from each event's anchor to each of its IDs, self-loop included."""
-    return (
-        log_with_ids.where(F.size("ids") > 0)
-        .select(F.col("anchor").alias("src"), F.explode("ids").alias("dst"))
-        .distinct()
-    )
+    return log_with_ids.select(F.col("anchor").alias("src"), F.explode("ids").alias("dst")).distinct()
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -134,8 +130,7 @@ def identity_vertices(anchor_tags: DataFrame, log_with_ids: DataFrame) -> DataFr
         F.count(F.lit(1)).alias("weight")
     )
     members = (
-        log_with_ids.where(F.size("ids") > 0)
-        .select("anchor", F.explode("ids").alias("tag"))
+        log_with_ids.select("anchor", F.explode("ids").alias("tag"))
         .distinct()
         .select("anchor", "tag", F.lit(0).cast("long").alias("weight"))
     )

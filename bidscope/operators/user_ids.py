@@ -21,22 +21,20 @@ ID_COLUMNS: list[tuple[str, str]] = [
 NO_USER = "其他"
 
 
-def _prefixed_ids() -> list[Column]:
-    return [
-        F.when(is_non_blank(F.col(name)), F.concat(F.lit(prefix), F.col(name)))
-        for name, prefix in ID_COLUMNS
-    ]
-
-
-def primary_user_key() -> Column:
-    """Prefix plus value of the first non-blank ID column, or 其他 when all are blank."""
-    return F.coalesce(*_prefixed_ids(), F.lit(NO_USER))
-
-
 def user_id_list() -> Column:
     """Every non-blank prefixed ID in priority order, first of equal strings kept.
 
     Empty (never null) when the event has no ID.  Values keep their case and
-    surrounding blanks.
+    surrounding blanks.  One shared blank test over the array keeps the
+    generated code small, whatever the number of ID columns.
     """
-    return F.array_distinct(F.array_compact(F.array(*_prefixed_ids())))
+    prefixed = F.array(*[F.concat(F.lit(prefix), F.col(name)) for name, prefix in ID_COLUMNS])
+    # Every prefix is two characters, so the raw value starts at position 3.
+    kept = F.filter(prefixed, lambda x: is_non_blank(F.substr(x, F.lit(3))))
+    return F.array_distinct(kept)
+
+
+def primary_user_key(ids: Column | None = None) -> Column:
+    """Prefix plus value of the first non-blank ID column, or 其他 when all are blank."""
+    ids = user_id_list() if ids is None else ids
+    return F.coalesce(F.get(ids, 0), F.lit(NO_USER))
