@@ -95,12 +95,15 @@ v AS (
 
 IDENTITY_VERTICES_SQL = _ANCHOR_TAG_ROWS + "\nSELECT id, tag, CAST(weight AS BIGINT) AS weight FROM v"
 
-UNIFIED_PROFILES_SQL = (
+# CTEs ending in ``up``: the merged-user profiles.
+UNIFIED_PROFILE_CTES = (
     "WITH RECURSIVE "
     + _ANCHOR_TAG_ROWS.replace("WITH r AS", "r AS", 1).lstrip()
     + ","
     + _COMPONENTS
-    + """
-SELECT comp.user_key, v.tag, CAST(sum(v.weight) AS BIGINT) AS weight
-FROM v JOIN comp ON v.id = comp.id GROUP BY comp.user_key, v.tag"""
+    + """,
+up AS (SELECT comp.user_key, v.tag, CAST(sum(v.weight) AS BIGINT) AS weight
+       FROM v JOIN comp ON v.id = comp.id GROUP BY comp.user_key, v.tag)"""
 )
+
+UNIFIED_PROFILES_SQL = UNIFIED_PROFILE_CTES + "\nSELECT user_key, tag, weight FROM up"

@@ -248,7 +248,11 @@ u AS (SELECT rid, {PRIMARY_USER_SQL} AS user_key FROM {FILLED_LOG_ROWS}),
 ut AS (SELECT DISTINCT fam.rid, u.user_key, fam.tag FROM fam JOIN u ON fam.rid = u.rid)"""
 )
 
-DEVICE_PROFILES_SQL = _USER_TAG_ROWS + "\nSELECT user_key, tag, count(*) AS weight FROM ut GROUP BY user_key, tag"
+# CTEs ending in ``dp``: the device profiles.
+DEVICE_PROFILE_CTES = _USER_TAG_ROWS + """,
+dp AS (SELECT user_key, tag, count(*) AS weight FROM ut GROUP BY user_key, tag)"""
+
+DEVICE_PROFILES_SQL = DEVICE_PROFILE_CTES + "\nSELECT user_key, tag, weight FROM dp"
 
 TAG_REACH_SQL = _USER_TAG_ROWS + """
 SELECT tag, count(DISTINCT CASE WHEN user_key <> '其他' THEN user_key END) AS users
