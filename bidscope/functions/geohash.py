@@ -8,7 +8,7 @@ Python runs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
@@ -27,17 +27,12 @@ def _spread_bits(v: Column) -> Column:
     return v
 
 
-def bind(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` evaluated once per row.
+def geohash_from_grid(x: Column, y: Column) -> Column:
+    """Six-character geohash from 15-bit grid indices.
 
-    The one-element ``transform`` binds ``value`` to a lambda variable, so the
-    body may read it many times; the optimizer cannot copy the defining
-    expression into each use, even when it moves filters around.
+    Pass column references: the bit spreading reads each input sixteen
+    times, so an inline expression would be evaluated that often.
     """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _encode(x: Column, y: Column) -> Column:
     code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
     alphabet = F.lit(GEOHASH_ALPHABET)
     chars = [
@@ -47,10 +42,18 @@ def _encode(x: Column, y: Column) -> Column:
     return F.concat(*chars)
 
 
-def geohash6(lon: Column, lat: Column) -> Column:
-    """Six-character geohash of a point; callers guard the coordinate range."""
-    grid = F.struct(
-        F.floor((lon + 180.0) / 360.0 * _SCALE).alias("x"),
-        F.floor((lat + 90.0) / 180.0 * _SCALE).alias("y"),
-    )
-    return bind(grid, lambda g: _encode(g["x"], g["y"]))
+def with_geohash(df: DataFrame, lon: str, lat: str, out_col: str, valid: Column | None = None) -> DataFrame:
+    """Add ``out_col``, the six-character cell of columns ``(lon, lat)``.
+
+    The grid indices are materialised as columns first, so the bit
+    arithmetic reads plain column values; the cell is null where ``valid``
+    is false.
+    """
+    gridded = df.withColumns({
+        "_gx": F.floor((F.col(lon) + 180.0) / 360.0 * _SCALE),
+        "_gy": F.floor((F.col(lat) + 90.0) / 180.0 * _SCALE),
+    })
+    cell = geohash_from_grid(F.col("_gx"), F.col("_gy"))
+    if valid is not None:
+        cell = F.when(valid, cell)
+    return gridded.withColumn(out_col, cell).drop("_gx", "_gy")

@@ -17,26 +17,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.geohash import bind, geohash6
+from bidscope.functions.geohash import with_geohash
 from bidscope.functions.parsing import lenient_double
 from bidscope.functions.text import drop_empty
 from bidscope.operators.joins import bounded_broadcast
+from bidscope.session import checkpoint_root
 
 # The national bounding box in degrees: longitude 73..136, latitude 3..53.
 LON_MIN, LON_MAX = 73.0, 136.0
 LAT_MIN, LAT_MAX = 3.0, 53.0
 
 
-def event_point() -> Column:
-    """``struct(lon, lat)``: the event coordinates parsed leniently as doubles."""
-    return F.struct(
-        lenient_double(F.col("longed")).alias("lon"), lenient_double(F.col("lat")).alias("lat")
+def with_point(log: DataFrame) -> DataFrame:
+    """Add ``_lon`` and ``_lat``: the event coordinates parsed leniently as doubles."""
+    return log.withColumns(
+        {"_lon": lenient_double(F.col("longed")), "_lat": lenient_double(F.col("lat"))}
     )
 
 
-def point_cell(point: Column) -> Column:
-    """Geohash cell of a ``struct(lon, lat)`` inside the box, else null."""
-    return bind(point, lambda p: F.when(in_box(p["lon"], p["lat"]), geohash6(p["lon"], p["lat"])))
+def _in_box_cols() -> Column:
+    return in_box(F.col("_lon"), F.col("_lat"))
 
 
 def in_box(lon: Column, lat: Column) -> Column:
@@ -46,7 +46,8 @@ def in_box(lon: Column, lat: Column) -> Column:
 
 def with_cell(log: DataFrame, out_col: str = "cell") -> DataFrame:
     """Add the event's geohash cell; null when the point is outside the box."""
-    return log.withColumn(out_col, point_cell(event_point()))
+    located = with_geohash(with_point(log), "_lon", "_lat", out_col, _in_box_cols())
+    return located.drop("_lon", "_lat")
 
 
 def cache_table(geo_cells: DataFrame) -> DataFrame:
@@ -73,15 +74,29 @@ def cell_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
     Each cell comes with its smallest point, ordering by longitude and then
     latitude, as the one point to geocode.
     """
-    pointed = log.select(event_point().alias("p"))
-    points = pointed.select(point_cell(F.col("p")).alias("cell"), "p.lon", "p.lat").where(
-        F.col("cell").isNotNull()
+    # Filter on the box before computing the cell: a filter on the cell
+    # itself would be pushed below the projection and repeat the geohash.
+    inside = with_point(log.select("longed", "lat")).where(_in_box_cols())
+    points = with_geohash(inside, "_lon", "_lat", "cell").select(
+        "cell", F.col("_lon").alias("lon"), F.col("_lat").alias("lat")
     )
     smallest = points.groupBy("cell").agg(F.min(F.struct("lon", "lat")).alias("p"))
     missing = smallest.join(cache.select("cell"), "cell", "left_anti")
     return missing.select("cell", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
 
 
+def checkpointed_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
+    """The cell misses, computed once and checkpointed to the shared folder.
+
+    The refresh joins the misses twice; the checkpoint keeps the log scan
+    from running again, and it stops the join's null filter on ``cell``
+    from being pushed into the geohash arithmetic.  One row per missed
+    cell, so the table is bounded by the number of cells, not events.
+    """
+    checkpoint_root(log.sparkSession)
+    return cell_misses(log, cache).checkpoint()
+
+
 def answered_cells(misses: DataFrame, reply_areas: DataFrame) -> DataFrame:
     """``(cell, districts)`` for missed cells that a usable reply answers.
 
@@ -106,7 +121,7 @@ def refresh_cache(log: DataFrame, cache: DataFrame, reply_areas: DataFrame) -> t
     still without a usable reply, ``(cell, lon, lat)``, for a later lookup.
     Running the refresh again on its own output adds nothing.
     """
-    misses = cell_misses(log, cache)
+    misses = checkpointed_misses(log, cache)
     answered = answered_cells(misses, reply_areas)
     cells = cache.select("cell", "districts", F.lit("cache").alias("source")).unionByName(
         answered.select("cell", "districts", F.lit("reply").alias("source"))
@@ -123,7 +138,7 @@ def refresh_cache_first_reply(log: DataFrame, geo_cells: DataFrame, reply_areas:
     stored comma-joined in reply order.  Returns ``(cell, districts, source)``
     with ``districts`` as text, like the raw cache.
     """
-    misses = cell_misses(log, cache_table(geo_cells))
+    misses = checkpointed_misses(log, cache_table(geo_cells))
     replies = reply_areas.join(misses.select("cell"), "cell", "left_semi")
     first = replies.groupBy("cell").agg(
         F.min_by(
