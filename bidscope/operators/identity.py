@@ -17,7 +17,7 @@ Scale notes:
 * Each round's edge table is checkpointed to the shared checkpoint folder,
   which cuts the lineage and lets a lost executor recompute one round instead
   of the whole loop.
-* Only the convergence test (three counts) reaches the driver.
+* Only the convergence test (one bounded count per round) reaches the driver.
 """
 
 from __future__ import annotations
@@ -74,13 +74,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex points at one root and no root points anywhere."""
-    n_edges = edges.count()
-    if n_edges != edges.select("u").distinct().count():
-        return False
-    roots = edges.select("v").distinct()
-    pointing = roots.join(edges.select(F.col("u").alias("v")), "v", "left_semi")
-    return pointing.limit(1).count() == 0
+    """True when every vertex points at one root and no root points anywhere.
+
+    One job: it looks for a vertex with two parents or a parent that has a
+    parent itself, and stops at the first one found.
+    """
+    two_parents = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
+    parents = edges.select(F.col("v").alias("u")).distinct()
+    chained = parents.join(edges.select("u"), "u", "left_semi")
+    return two_parents.unionByName(chained).limit(1).count() == 0
+
+
+def _materialise(edges: DataFrame) -> DataFrame:
+    """Checkpoint a round's edges, computing them once.
+
+    Persisting first lets the checkpoint write read the cached rows instead
+    of recomputing the round; the checkpoint then cuts the lineage.
+    """
+    cached = edges.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
 
 
 def connected_components(
@@ -93,9 +107,9 @@ def connected_components(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    current = _canonical(edges, src, dst).checkpoint()
+    current = _materialise(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _materialise(_small_star(_large_star(current)))
         if _is_star_forest(current):
             return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
                 current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
