@@ -49,9 +49,12 @@ def with_resolved_app(
     The dictionary is joined as a lookup table, broadcast when its size is
     proven small.
     """
+    # Every row joins on a non-null key, so a shuffled join (when the
+    # dictionary is too big to broadcast) spreads rows by app id instead of
+    # sending all non-placeholder rows to the reducer of the null key.
     key = F.col("appid") if lookup_key is None else lookup_key
     probe = log.withColumn(
-        "_lookup", F.when(F.col("appname") == PLACEHOLDER_APP, key)
+        "_lookup", F.when(F.col("appname") == PLACEHOLDER_APP, key).otherwise(F.col("appid"))
     )
     side = bounded_broadcast(
         app_dict.select(F.col("appid").alias("_lookup"), F.col("dict_name").alias("_dict_name"))
