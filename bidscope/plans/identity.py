@@ -107,3 +107,38 @@ up AS (SELECT comp.user_key, v.tag, CAST(sum(v.weight) AS BIGINT) AS weight
 )
 
 UNIFIED_PROFILES_SQL = UNIFIED_PROFILE_CTES + "\nSELECT user_key, tag, weight FROM up"
+
+
+def java_hash_sql(col: str) -> str:
+    """SQL for the JVM's String.hashCode over UTF-16 code units, as a signed 32-bit value."""
+    units = (
+        f"flatten(list_transform(regexp_extract_all({col}, '(?s).'), lambda ch: "
+        "CASE WHEN unicode(ch) < 65536 THEN [unicode(ch)] ELSE "
+        "[55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)] END))"
+    )
+    folded = f"list_reduce({units}, lambda acc, u: (acc * 31 + u) % 4294967296, CAST(0 AS BIGINT))"
+    return f"(CASE WHEN {folded} >= 2147483648 THEN {folded} - 4294967296 ELSE {folded} END)"
+
+
+# Components over hashed IDs: equal hashes are one vertex.
+_HASHED_COMPONENTS = f"""
+hlinks AS (
+  SELECT DISTINCT a, b FROM (
+    SELECT {java_hash_sql('anchor')} AS a, {java_hash_sql('m')} AS b
+    FROM (SELECT anchor, unnest(ids) AS m FROM {_ROW_IDS})
+    UNION ALL SELECT {java_hash_sql('m')}, {java_hash_sql('anchor')}
+    FROM (SELECT anchor, unnest(ids) AS m FROM {_ROW_IDS}))),
+hreach(id, r) AS (
+  SELECT a, a FROM hlinks
+  UNION SELECT hreach.id, hlinks.b FROM hreach JOIN hlinks ON hreach.r = hlinks.a),
+hcomp AS (SELECT id AS h, min(r) AS user_key FROM hreach GROUP BY id)"""
+
+UNIFIED_PROFILES_COMPAT_SQL = (
+    "WITH RECURSIVE "
+    + _ANCHOR_TAG_ROWS.replace("WITH r AS", "r AS", 1).lstrip()
+    + ","
+    + _HASHED_COMPONENTS
+    + f"""
+SELECT hcomp.user_key, v.tag, CAST(sum(v.weight) AS BIGINT) AS weight
+FROM v JOIN hcomp ON {java_hash_sql('v.id')} = hcomp.h GROUP BY hcomp.user_key, v.tag"""
+)
