@@ -95,7 +95,7 @@ def district_tags_after_refresh(spark: SparkSession, base_dir: str) -> DataFrame
     return tags.explode_tags(located, tags.district_tags(F.col("districts")), ["sessionid"])
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- Result SQL --------------------------------------------------------------
 
 _AREAS_PATH = "$.regeocode.addressComponent.businessAreas"
 _POIS_PATH = "$.regeocode.pois"

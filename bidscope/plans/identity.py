@@ -61,7 +61,7 @@ def unified_profiles_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy(F.col("root").alias("user_key"), "tag").agg(F.sum("weight").alias("weight"))
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- Result SQL --------------------------------------------------------------
 
 _ROW_IDS = f"""(SELECT rid, ids, ids[1] AS anchor FROM (
   SELECT rid, {USER_IDS_SQL} AS ids FROM {FILLED_LOG_ROWS}) WHERE len(ids) > 0)"""

@@ -32,7 +32,7 @@ def adlog_ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return short_log_lines(read_table(spark, base_dir, "adlog_lines"))
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- Result SQL --------------------------------------------------------------
 
 _FULL_WIDTH = "０１２３４５６７８９"
 

@@ -137,7 +137,7 @@ def kpi_all_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.finish_report(agg, keys)
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- Result SQL --------------------------------------------------------------
 
 _FILLED_LOG = """(SELECT sessionid,
     coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states each job's result.
+"""Building blocks of the SQL that states each job's result.
 
 The SQL is plain DuckDB over the raw tables registered as views under their
 names.  It is deliberately written differently from the Spark jobs (row

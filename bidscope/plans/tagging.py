@@ -166,7 +166,7 @@ def app_dict_space_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_app_dict_whitespace(read_table(spark, base_dir, "app_dict_lines"))
 
 
-# --- Reference SQL -----------------------------------------------------------
+# --- Result SQL --------------------------------------------------------------
 
 _CELL_NAMES = """(SELECT cell, unnest(string_split(districts, ',')) AS name FROM geo_cells)"""
 
