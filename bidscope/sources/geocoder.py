@@ -10,7 +10,7 @@ first read as text and then parsed one by one, so a single odd element (an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The paths of a reply that the jobs read; arrays are kept as element texts.
@@ -21,6 +21,15 @@ REPLY_SCHEMA = (
 POI_SCHEMA = "businessarea string, type string"
 
 
+def read_reply_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Replies stored as text files, one JSON document per line, as ``(body)``.
+
+    The result feeds :func:`parse_replies` and the POI counts like the
+    stored reply table does.
+    """
+    return spark.read.text(path).select(F.col("value").alias("body"))
+
+
 def _is_object(element: Column) -> Column:
     return element.startswith("{")
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bidscope.operators import geo, poi
-from bidscope.sources.geocoder import parse_replies, reply_districts
+from bidscope.session import scratch_path
+from bidscope.sources.geocoder import parse_replies, read_reply_lines, reply_districts
 
 # Made-up geocoder replies covering odd elements, numeric status, a failure
 # and a reply without regeocode.
@@ -59,3 +60,10 @@ def test_refresh_is_idempotent(spark, sf001):
     assert again.where("source = 'reply'").count() == 0
     assert pending_again.count() == pending.count()
     assert cells.where(F.col("source") == "reply").count() > 0
+
+
+def test_reply_text_files(spark):
+    path = scratch_path(spark, "reply-lines")
+    spark.createDataFrame([(b,) for b in REPLIES], "value string").coalesce(1).write.text(path)
+    parsed = parse_replies(read_reply_lines(spark, path))
+    assert {r[0]: r[1] for r in poi.poi_area_counts(parsed).collect()} == {"A": 2}
