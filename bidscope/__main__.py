@@ -1,7 +1,7 @@
 """Run one job over a data folder and write its result as Parquet.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> \
-        -m bidscope <job> <data_dir> <output_path>
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files bidscope.zip \
+        bidscope/__main__.py <job> <data_dir> <output_path>
 
 ``<job>`` is the name of a job function in ``bidscope.plans`` (for example
 ``kpi_by_region`` or ``unified_profiles``); ``--list`` prints them all.
