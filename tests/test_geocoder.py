@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bidscope.operators import geo, poi
 from bidscope.session import scratch_path
 from bidscope.sources.geocoder import parse_replies, read_reply_lines, reply_districts
+from logrows import make_log
 
 # Made-up geocoder replies covering odd elements, numeric status, a failure
 # and a reply without regeocode.
@@ -67,3 +68,31 @@ def test_reply_text_files(spark):
     spark.createDataFrame([(b,) for b in REPLIES], "value string").coalesce(1).write.text(path)
     parsed = parse_replies(read_reply_lines(spark, path))
     assert {r[0]: r[1] for r in poi.poi_area_counts(parsed).collect()} == {"A": 2}
+
+
+def test_first_reply_fill(spark):
+    # Made-up events in three cells: one cached, two missing from the cache.
+    log = make_log(spark, [
+        {"longed": "116", "lat": "39"},
+        {"longed": "90", "lat": "45"},
+        {"longed": "100", "lat": "30"},
+    ])
+    cells = {r["sessionid"]: r["cell"] for r in geo.with_cell(log).collect()}
+    cached, first_miss, second_miss = cells["s0"], cells["s1"], cells["s2"]
+    geo_cells = spark.createDataFrame([(cached, "X,Y")], "cell string, districts string")
+    t0, t1 = dt.datetime(2026, 11, 24), dt.datetime(2026, 11, 25)
+    ok = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"N1"},{"name":"N2"}]}}}'
+    later = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"L"}]}}}'
+    failed = '{"status":"0","info":"DAILY_QUERY_OVER_LIMIT"}'
+    replies = spark.createDataFrame(
+        [(first_miss, t0, ok), (first_miss, t1, later), (second_miss, t0, failed),
+         (second_miss, t1, ok), (cached, t0, later)],
+        "cell string, fetched_at timestamp, body string",
+    )
+    areas = reply_districts(parse_replies(replies))
+    got = {r["cell"]: (r["districts"], r["source"]) for r in geo.refresh_cache_first_reply(log, geo_cells, areas).collect()}
+    assert got == {
+        cached: ("X,Y", "cache"),
+        first_miss: ("N1,N2", "reply"),
+        second_miss: ("", "reply"),
+    }
