@@ -21,7 +21,7 @@ from bidscope.functions.geohash import with_geohash
 from bidscope.functions.parsing import lenient_double
 from bidscope.functions.text import drop_empty
 from bidscope.operators.joins import bounded_broadcast
-from bidscope.session import checkpoint_root
+from bidscope.session import materialise
 
 # The national bounding box in degrees: longitude 73..136, latitude 3..53.
 LON_MIN, LON_MAX = 73.0, 136.0
@@ -93,8 +93,7 @@ def checkpointed_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
     from being pushed into the geohash arithmetic.  One row per missed
     cell, so the table is bounded by the number of cells, not events.
     """
-    checkpoint_root(log.sparkSession)
-    return cell_misses(log, cache).checkpoint()
+    return materialise(cell_misses(log, cache))
 
 
 def answered_cells(misses: DataFrame, reply_areas: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.operators.user_ids import user_id_list
-from bidscope.session import checkpoint_root
+from bidscope.session import checkpoint_root, materialise
 
 DEFAULT_MAX_ROUNDS = 60
 
@@ -85,18 +85,6 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_parents.unionByName(chained).limit(1).count() == 0
 
 
-def _materialise(edges: DataFrame) -> DataFrame:
-    """Checkpoint a round's edges, computing them once.
-
-    Persisting first lets the checkpoint write read the cached rows instead
-    of recomputing the round; the checkpoint then cuts the lineage.
-    """
-    cached = edges.persist()
-    saved = cached.checkpoint()
-    cached.unpersist()
-    return saved
-
-
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
@@ -107,9 +95,9 @@ def connected_components(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    current = _materialise(_canonical(edges, src, dst))
+    current = materialise(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        current = _materialise(_small_star(_large_star(current)))
+        current = materialise(_small_star(_large_star(current)))
         if _is_star_forest(current):
             return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
                 current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "bidscope") -> SparkSession:
@@ -56,3 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the shared folder for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    Persisting first lets the checkpoint write read cached rows instead of
+    recomputing the plan; the checkpoint then cuts the lineage, so a lost
+    executor recomputes from the saved files, not from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved

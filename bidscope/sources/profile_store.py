@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from bidscope.session import checkpoint_root
+from bidscope.session import materialise
 
 STORE_SCHEMA = "user_key string, tags string, key_kind string, day string"
 STORE_COLUMNS = ["user_key", "key_kind", "day", "tags"]
@@ -79,6 +79,5 @@ def upsert_profiles(
         (F.col("key_kind") == key_kind) & (F.col("day") == day)
     )
     kept = old.join(new.select("user_key"), "user_key", "left_anti")
-    checkpoint_root(spark)
-    merged = kept.select(*new.columns).unionByName(new).checkpoint()
+    merged = materialise(kept.select(*new.columns).unionByName(new))
     _write(merged, path)
