@@ -29,6 +29,10 @@ from bidscope.operators.user_ids import user_id_list
 from bidscope.session import checkpoint_root, materialise
 
 DEFAULT_MAX_ROUNDS = 60
+# A vertex with more edges than this is a hub whose edges are spread over
+# HUB_SPLIT tasks when joined with its minimum.
+DEFAULT_HOT_DEGREE = 1_000_000
+HUB_SPLIT = 64
 
 
 def with_user_ids(log: DataFrame) -> DataFrame:
@@ -50,27 +54,53 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_minimum(pairs: DataFrame, hot_degree: int) -> DataFrame:
+    """``(u, v, m)``: each pair with ``m``, the smallest ``v`` of its ``u``.
+
+    The minimum is an aggregate joined back on ``u``.  A hub (a ``u`` with
+    more than ``hot_degree`` pairs, such as a placeholder ID shared by
+    millions of devices) would send all its pairs to one task, so hub pairs
+    are spread over ``HUB_SPLIT`` salts taken from a hash of ``v`` (the same
+    on every retry) and the hub's minimum row is copied once per salt.  Hubs
+    hold more than ``hot_degree`` pairs each, so there are at most
+    ``pairs / hot_degree`` of them: the broadcast list of hubs is bounded by
+    construction.
+    """
+    stats = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("deg"))
+    hubs = F.broadcast(stats.where(F.col("deg") > hot_degree).select("u", F.lit(True).alias("_hub")))
+    salted_pairs = pairs.join(hubs, "u", "left").select(
+        "u", "v",
+        F.when(F.col("_hub"), F.pmod(F.xxhash64("v"), F.lit(HUB_SPLIT)).cast("int"))
+        .otherwise(F.lit(0)).alias("_salt"),
+    )
+    salted_minima = stats.join(hubs, "u", "left").select(
+        "u", "m",
+        F.explode(
+            F.when(F.col("_hub"), F.sequence(F.lit(0), F.lit(HUB_SPLIT - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_salt"),
+    )
+    return salted_pairs.join(salted_minima, ["u", "_salt"]).select("u", "v", "m")
+
+
+def _large_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
-        both.join(smallest, "u")
+        _with_minimum(both, hot_degree)
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = (
-        edges.join(smallest, "u")
-        .where(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    with_min = _with_minimum(edges, hot_degree)
+    moved = with_min.where(F.col("v") != F.col("m")).select(
+        F.col("v").alias("u"), F.col("m").alias("v")
     )
-    return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+    roots = with_min.select("u", F.col("m").alias("v"))
+    return moved.unionByName(roots).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -86,7 +116,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    hot_degree: int = DEFAULT_HOT_DEGREE,
 ) -> DataFrame:
     """``(id, root)`` for every vertex on a non-self edge; root is the component minimum.
 
@@ -97,7 +131,7 @@ def connected_components(
     checkpoint_root(spark)
     current = materialise(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        current = materialise(_small_star(_large_star(current)))
+        current = materialise(_small_star(_large_star(current, hot_degree), hot_degree))
         if _is_star_forest(current):
             return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
                 current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
@@ -105,9 +139,16 @@ def connected_components(
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def components_of(vertices: DataFrame, edges: DataFrame, src: str, dst: str, id_col: str) -> DataFrame:
+def components_of(
+    vertices: DataFrame,
+    edges: DataFrame,
+    src: str,
+    dst: str,
+    id_col: str,
+    hot_degree: int = DEFAULT_HOT_DEGREE,
+) -> DataFrame:
     """``(id_col, root)`` for every vertex, lone vertices rooting themselves."""
-    roots = connected_components(edges, src, dst)
+    roots = connected_components(edges, src, dst, hot_degree=hot_degree)
     joined = vertices.select(id_col).distinct().join(
         roots.withColumnRenamed("id", id_col), id_col, "left"
     )
@@ -140,10 +181,27 @@ def identity_vertices(anchor_tags: DataFrame, log_with_ids: DataFrame) -> DataFr
     return merged.select(F.col("anchor").alias("id"), "tag", "weight")
 
 
-def merge_profiles(vertices: DataFrame, components: DataFrame, id_col: str = "id") -> DataFrame:
-    """``(user_key, tag, weight)``: vertex payloads re-keyed to their component and summed."""
-    joined = vertices.join(components, id_col, "inner")
-    return joined.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
+def anchor_tag_weights(anchor_tags: DataFrame) -> DataFrame:
+    """``(anchor, tag, weight)``: events per anchor ID carrying each tag."""
+    return anchor_tags.where(F.col("anchor").isNotNull()).groupBy("anchor", "tag").agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+
+
+def component_profiles(weights: DataFrame, members: DataFrame) -> DataFrame:
+    """``(user_key, tag, weight)`` per component.
+
+    ``weights`` holds ``(anchor, tag, weight)`` and ``members`` ``(id,
+    user_key, key)``, where ``key`` is the value anchors join on (the ID
+    itself, or its hash when IDs are linked by hash).  Event tags are summed
+    per component and every member ID is a tag of weight 0.  Member rows come
+    straight from the component table, so a hub anchor carries only its
+    distinct event tags into the join, never the list of IDs it links.
+    """
+    keyed = members.select(F.col("key").alias("anchor"), "user_key").distinct()
+    tagged = weights.join(keyed, "anchor", "inner").select("user_key", "tag", "weight")
+    listed = members.select("user_key", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
+    return tagged.unionByName(listed).groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
 
 
 def java_string_hash(col: Column) -> Column:

@@ -38,27 +38,35 @@ def identity_vertices(spark: SparkSession, base_dir: str) -> DataFrame:
     return vertices
 
 
+def _anchor_weights(t: TagInputs) -> tuple[DataFrame, DataFrame]:
+    log = identity.with_user_ids(t.log)
+    rows = profiles.event_tag_rows(log, t.app_dict, t.stopwords, t.cache, ["anchor"])
+    return identity.anchor_tag_weights(rows), log
+
+
 def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag weights per merged user, member IDs listed at weight 0."""
-    vertices, log = _anchor_vertices(TagInputs(spark, base_dir))
+    weights, log = _anchor_weights(TagInputs(spark, base_dir))
     components = identity.identity_components(log)
-    return identity.merge_profiles(vertices, components)
+    members = components.select("id", "user_key", F.col("id").alias("key"))
+    return identity.component_profiles(weights, members)
 
 
 def unified_profiles_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged-user profiles as first published: IDs are linked by their 32-bit
     string hashes, so unrelated IDs with equal hashes merge."""
-    vertices, log = _anchor_vertices(TagInputs(spark, base_dir))
-    hashed = log.select(
+    weights, log = _anchor_weights(TagInputs(spark, base_dir))
+    hashed_weights = weights.withColumn("anchor", identity.java_string_hash(F.col("anchor")))
+    ids = log.select(F.explode("ids").alias("id")).distinct().withColumn(
+        "h", identity.java_string_hash(F.col("id"))
+    )
+    hashed_edges = log.select(
         identity.java_string_hash(F.col("anchor")).alias("src"),
         F.explode(F.transform("ids", identity.java_string_hash)).alias("dst"),
     )
-    roots = identity.components_of(
-        hashed.select(F.col("dst").alias("h")), hashed, "src", "dst", "h"
-    )
-    keyed = vertices.withColumn("h", identity.java_string_hash(F.col("id")))
-    joined = keyed.join(roots, "h", "inner")
-    return joined.groupBy(F.col("root").alias("user_key"), "tag").agg(F.sum("weight").alias("weight"))
+    roots = identity.components_of(ids.select("h"), hashed_edges, "src", "dst", "h")
+    members = ids.join(roots, "h").select("id", F.col("root").alias("user_key"), F.col("h").alias("key"))
+    return identity.component_profiles(hashed_weights, members)
 
 
 # --- Result SQL --------------------------------------------------------------

@@ -178,8 +178,8 @@ def test_identity_keys(spark):
     stop = spark.createDataFrame([], "word string")
     cache = spark.createDataFrame([], "cell string, districts array<string>")
     rows = profiles.event_tag_rows(with_ids, empty, stop, cache, ["anchor"])
-    vertices = identity.identity_vertices(rows, with_ids)
-    merged = identity.merge_profiles(vertices, identity.identity_components(with_ids))
+    members = identity.identity_components(with_ids).withColumn("key", F.col("id"))
+    merged = identity.component_profiles(identity.anchor_tag_weights(rows), members)
     got = {(r["tag"]): r["weight"] for r in merged.where("user_key = 'ID3'").collect()}
     assert got["D00010001"] == 3
     assert got["IM1"] == 0 and got["MC2"] == 0 and got["ID3"] == 0
