@@ -18,20 +18,26 @@ _BITS = 15
 _SCALE = float(1 << _BITS)
 
 
+# Bit i of a byte moved to bit 2i, for every byte value: built from that rule.
+_SPREAD_BYTE = [sum(((b >> i) & 1) << (2 * i) for i in range(8)) for b in range(256)]
+
+
 def _spread_bits(v: Column) -> Column:
-    """Move bit i of a 15-bit integer to bit 2i (a Morton spread)."""
-    v = v.bitwiseOR(F.shiftleft(v, 8)).bitwiseAND(0x00FF00FF)
-    v = v.bitwiseOR(F.shiftleft(v, 4)).bitwiseAND(0x0F0F0F0F)
-    v = v.bitwiseOR(F.shiftleft(v, 2)).bitwiseAND(0x33333333)
-    v = v.bitwiseOR(F.shiftleft(v, 1)).bitwiseAND(0x55555555)
-    return v
+    """Move bit i of a 15-bit integer to bit 2i (a Morton spread).
+
+    A table lookup per byte reads ``v`` only twice, so the expression stays
+    small even when the optimizer copies it into a pushed-down filter.
+    """
+    table = F.lit(_SPREAD_BYTE)
+    low = F.element_at(table, (v.bitwiseAND(255) + 1).cast("int"))
+    high = F.element_at(table, (F.shiftright(v, 8) + 1).cast("int"))
+    return low.cast("long").bitwiseOR(F.shiftleft(high.cast("long"), 16))
 
 
 def geohash_from_grid(x: Column, y: Column) -> Column:
     """Six-character geohash from 15-bit grid indices.
 
-    Pass column references: the bit spreading reads each input sixteen
-    times, so an inline expression would be evaluated that often.
+    Pass column references where possible: each input is read twice.
     """
     code = F.shiftleft(_spread_bits(x), 1).bitwiseOR(_spread_bits(y))
     alphabet = F.lit(GEOHASH_ALPHABET)
