@@ -54,8 +54,8 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _with_minimum(pairs: DataFrame, hot_degree: int) -> DataFrame:
-    """``(u, v, m)``: each pair with ``m``, the smallest ``v`` of its ``u``.
+def _with_minimum(pairs: DataFrame, hot_degree: int | None) -> tuple[DataFrame, DataFrame]:
+    """``(u, v, m)``: each pair with ``m``, the smallest ``v`` of its ``u``; and ``(u, m)``.
 
     The minimum is an aggregate joined back on ``u``.  A hub (a ``u`` with
     more than ``hot_degree`` pairs, such as a placeholder ID shared by
@@ -64,8 +64,12 @@ def _with_minimum(pairs: DataFrame, hot_degree: int) -> DataFrame:
     on every retry) and the hub's minimum row is copied once per salt.  Hubs
     hold more than ``hot_degree`` pairs each, so there are at most
     ``pairs / hot_degree`` of them: the broadcast list of hubs is bounded by
-    construction.
+    construction.  ``hot_degree=None`` means no vertex can be a hub and
+    skips the salting.
     """
+    if hot_degree is None:
+        minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
+        return pairs.join(minima, "u").select("u", "v", "m"), minima
     stats = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("deg"))
     hubs = F.broadcast(stats.where(F.col("deg") > hot_degree).select("u", F.lit(True).alias("_hub")))
     salted_pairs = pairs.join(hubs, "u", "left").select(
@@ -79,27 +83,28 @@ def _with_minimum(pairs: DataFrame, hot_degree: int) -> DataFrame:
             F.when(F.col("_hub"), F.sequence(F.lit(0), F.lit(HUB_SPLIT - 1))).otherwise(F.array(F.lit(0)))
         ).alias("_salt"),
     )
-    return salted_pairs.join(salted_minima, ["u", "_salt"]).select("u", "v", "m")
+    joined = salted_pairs.join(salted_minima, ["u", "_salt"]).select("u", "v", "m")
+    return joined, stats.select("u", "m")
 
 
-def _large_star(edges: DataFrame, hot_degree: int) -> DataFrame:
+def _large_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    joined, _ = _with_minimum(both, hot_degree)
     return (
-        _with_minimum(both, hot_degree)
-        .where(F.col("v") > F.col("u"))
+        joined.where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame, hot_degree: int) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
-    with_min = _with_minimum(edges, hot_degree)
+    with_min, minima = _with_minimum(edges, hot_degree)
     moved = with_min.where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
-    roots = with_min.select("u", F.col("m").alias("v"))
+    roots = minima.select("u", F.col("m").alias("v"))
     return moved.unionByName(roots).distinct()
 
 
@@ -131,7 +136,11 @@ def connected_components(
     checkpoint_root(spark)
     current = materialise(_canonical(edges, src, dst))
     for _ in range(max_rounds):
-        current = materialise(_small_star(_large_star(current, hot_degree), hot_degree))
+        # A vertex has at most twice as many pairs as there are edges, so
+        # small edge tables cannot hold a hub and skip the salting.
+        hubs_possible = 2 * current.count() > hot_degree
+        degree = hot_degree if hubs_possible else None
+        current = materialise(_small_star(_large_star(current, degree), degree))
         if _is_star_forest(current):
             return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
                 current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
