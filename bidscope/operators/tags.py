@@ -127,7 +127,6 @@ def explode_tags(
     exploded = events.select(*keep, F.explode(F.array_distinct(tags)).alias("tag"))
     if stopwords is None:
         return exploded
-    stop_tags = bounded_broadcast(
-        stopwords.select(F.concat(F.lit("K"), F.col("word")).alias("tag")).distinct()
-    )
+    # Repeated stop words cannot change an anti-join, so no de-duplication.
+    stop_tags = bounded_broadcast(stopwords.select(F.concat(F.lit("K"), F.col("word")).alias("tag")))
     return exploded.join(stop_tags, "tag", "left_anti").select(*keep, "tag")
