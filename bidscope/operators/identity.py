@@ -46,12 +46,14 @@ def identity_edges(log_with_ids: DataFrame) -> DataFrame:
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Undirected edges without self-loops as ``(u, v)`` with ``u > v``."""
-    return (
-        edges.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct()
-    )
+    """Undirected edges without self-loops as ``(u, v)`` with ``u > v``, checkpointed.
+
+    Self-loops are dropped after the checkpoint: a filter comparing the two
+    ends, planned against the expression that derives the IDs, can make the
+    optimizer's constraint inference explode on wide inputs.
+    """
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    return materialise(pairs).where(F.col("u") != F.col("v"))
 
 
 def _with_minimum(pairs: DataFrame, hot_degree: int | None) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +136,7 @@ def connected_components(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    current = materialise(_canonical(edges, src, dst))
+    current = _canonical(edges, src, dst)
     for _ in range(max_rounds):
         # A vertex has at most twice as many pairs as there are edges, so
         # small edge tables cannot hold a hub and skip the salting.
