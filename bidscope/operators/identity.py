@@ -137,11 +137,11 @@ def connected_components(
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _canonical(edges, src, dst)
+    # A vertex has at most twice as many pairs as there are edges, and the
+    # star steps never add edges, so a small first edge table means no round
+    # can hold a hub and the salting is skipped.
+    degree = hot_degree if 2 * current.count() > hot_degree else None
     for _ in range(max_rounds):
-        # A vertex has at most twice as many pairs as there are edges, so
-        # small edge tables cannot hold a hub and skip the salting.
-        hubs_possible = 2 * current.count() > hot_degree
-        degree = hot_degree if hubs_possible else None
         current = materialise(_small_star(_large_star(current, degree), degree))
         if _is_star_forest(current):
             return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
