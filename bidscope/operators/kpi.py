@@ -104,18 +104,25 @@ def kpi_aggregates(rules: str = "report") -> list[Column]:
     ]
 
 
+# Decimal places kept in money totals.  Prices carry a few decimals, so
+# rounding the summed doubles here restores the exact decimal total and
+# makes it independent of the order in which partitions were summed.
+MONEY_DECIMALS = 9
+
+
 def finish_report(agg: DataFrame, dims: Sequence[str], rules: str = "report") -> DataFrame:
     """Order the report columns and derive rates and currency units."""
     if rules == "strict":
-        return agg.select(*dims, *STRICT_REPORT_COLUMNS)
+        money = {c: F.round(F.col(c), MONEY_DECIMALS) for c in ("spend", "cost")}
+        return agg.withColumns(money).select(*dims, *STRICT_REPORT_COLUMNS)
     return agg.select(
         *dims,
         "requests", "valid_requests", "ad_requests", "bids", "wins",
         F.try_divide(F.col("wins").cast("double"), F.col("bids")).alias("win_rate"),
         "impressions", "clicks",
         F.try_divide(F.col("clicks").cast("double"), F.col("impressions")).alias("click_rate"),
-        (F.col("_spend_raw") / 1000.0).alias("spend"),
-        (F.col("_cost_raw") / 1000.0).alias("cost"),
+        F.round(F.col("_spend_raw") / 1000.0, MONEY_DECIMALS).alias("spend"),
+        F.round(F.col("_cost_raw") / 1000.0, MONEY_DECIMALS).alias("cost"),
     )
 
 

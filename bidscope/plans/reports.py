@@ -169,8 +169,8 @@ SELECT {select_dims},
   CAST(sum(CASE WHEN requestmode = 3 AND iseffective = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
   sum(CASE WHEN requestmode = 3 AND iseffective = 1 THEN 1 ELSE 0 END)::DOUBLE
     / nullif(sum(CASE WHEN requestmode = 2 AND iseffective = 1 THEN 1 ELSE 0 END), 0) AS click_rate,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 THEN winprice ELSE 0.0 END) / 1000.0 AS spend,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 THEN adpayment ELSE 0.0 END) / 1000.0 AS cost
+  round(sum(CASE WHEN iseffective = 1 AND isbilling = 1 THEN winprice ELSE 0.0 END) / 1000.0, 9) AS spend,
+  round(sum(CASE WHEN iseffective = 1 AND isbilling = 1 THEN adpayment ELSE 0.0 END) / 1000.0, 9) AS cost
 FROM {source} GROUP BY {group_dims}"""
 
 
@@ -222,10 +222,10 @@ SELECT provincename, cityname,
   CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 THEN 1 ELSE 0 END) AS BIGINT) AS bids,
   CAST(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
                 AND adorderid <> 0 THEN 1 ELSE 0 END) AS BIGINT) AS wins,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
-           AND adorderid <> 0 THEN winprice / 1000.0 ELSE 0.0 END) AS spend,
-  sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
-           AND adorderid <> 0 THEN adpayment / 1000.0 ELSE 0.0 END) AS cost
+  round(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
+           AND adorderid <> 0 THEN winprice / 1000.0 ELSE 0.0 END), 9) AS spend,
+  round(sum(CASE WHEN iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
+           AND adorderid <> 0 THEN adpayment / 1000.0 ELSE 0.0 END), 9) AS cost
 FROM {_FILLED_LOG} GROUP BY provincename, cityname"""
 
 REGION_COUNTS_SQL = f"""
