@@ -96,3 +96,17 @@ def test_first_reply_fill(spark):
         first_miss: ("N1,N2", "reply"),
         second_miss: ("", "reply"),
     }
+
+
+def test_first_reply_fill_on_tables(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/adlog.parquet")
+    geo_cells = spark.read.parquet(f"{sf001}/geo_cells.parquet")
+    replies = spark.read.parquet(f"{sf001}/regeo_replies.parquet")
+    areas = reply_districts(parse_replies(replies))
+    filled = geo.refresh_cache_first_reply(log, geo_cells, areas).cache()
+    cached = {(r["cell"], r["districts"]) for r in geo_cells.collect()}
+    assert {(r["cell"], r["districts"]) for r in filled.where("source = 'cache'").collect()} == cached
+    misses = {r["cell"] for r in geo.cell_misses(log, geo.cache_table(geo_cells)).collect()}
+    replied = {r["cell"] for r in replies.select("cell").distinct().collect()}
+    assert {r["cell"] for r in filled.where("source = 'reply'").collect()} == misses & replied
+    assert filled.select("cell").distinct().count() == filled.count()
