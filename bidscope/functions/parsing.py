@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 JVM_TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 
 # Integer.parseInt: optional sign, digits, nothing else (no blanks).
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Double.parseDouble after trimming: optional sign, then NaN, Infinity, a
 # decimal or a hexadecimal float; numbers may end in f, F, d or D.
 _DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _HEX = r"0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
-_DOUBLE_PATTERN = rf"^[+-]?(?:NaN|Infinity|(?:{_DECIMAL}|{_HEX})[fFdD]?)$"
+_DOUBLE_PATTERN = rf"\A[+-]?(?:NaN|Infinity|(?:{_DECIMAL}|{_HEX})[fFdD]?)\z"
+_COORDINATE_PATTERN = rf"\A[+-]?{_DECIMAL}[fFdD]?\z"
 
 # Full-width digits are decimal digits to the JVM's integer parser.
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
@@ -49,6 +50,15 @@ def lenient_double(col: Column) -> Column:
     Blanks up to U+0020 are trimmed, a trailing type suffix is allowed and the
     only non-finite spellings are ``NaN`` and ``Infinity`` (with a sign).
     """
+    return _parsed_double(col, _DOUBLE_PATTERN)
+
+
+def coordinate(col: Column) -> Column:
+    """Parse text as a decimal coordinate; hexadecimal and any other text give 0.0."""
+    return _parsed_double(col, _COORDINATE_PATTERN)
+
+
+def _parsed_double(col: Column, pattern: str) -> Column:
     text = jvm_trim(col)
-    parsed = F.when(text.rlike(_DOUBLE_PATTERN), text.try_cast("double"))
+    parsed = F.when(text.rlike(pattern), text.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0))

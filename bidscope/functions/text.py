@@ -38,7 +38,7 @@ def split_keep_inner(col: Column, sep: str) -> Column:
     input gives one empty piece and a run of separators gives no pieces.
     """
     escaped = "\\" + sep
-    stripped = F.regexp_replace(col, f"{escaped}+$", "")
+    stripped = F.regexp_replace(col, f"{escaped}+\\z", "")
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.operators.joins import bounded_broadcast
-
 # App name that stands for "look the name up by app id".
 PLACEHOLDER_APP = "其他"
 # Name given when the dictionary lacks the app id.
@@ -46,8 +44,7 @@ def with_resolved_app(
 
     Only rows whose name is exactly 其他 are looked up, by ``appid`` or by
     ``lookup_key`` when given; a miss gives 未知 and an empty name is kept.
-    The dictionary is joined as a lookup table, broadcast when its size is
-    proven small.
+    Spark picks the join by the dictionary's measured size.
     """
     # Every row joins on a non-null key, so a shuffled join (when the
     # dictionary is too big to broadcast) spreads rows by app id instead of
@@ -56,9 +53,7 @@ def with_resolved_app(
     probe = log.withColumn(
         "_lookup", F.when(F.col("appname") == PLACEHOLDER_APP, key).otherwise(F.col("appid"))
     )
-    side = bounded_broadcast(
-        app_dict.select(F.col("appid").alias("_lookup"), F.col("dict_name").alias("_dict_name"))
-    )
+    side = app_dict.select(F.col("appid").alias("_lookup"), F.col("dict_name").alias("_dict_name"))
     joined = probe.join(side, "_lookup", "left")
     resolved = F.when(
         F.col("appname") == PLACEHOLDER_APP, F.coalesce(F.col("_dict_name"), F.lit(UNKNOWN_APP))

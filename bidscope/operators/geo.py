@@ -6,9 +6,9 @@ cache lacks are listed once each with one point to geocode, and a table of
 geocoder replies extends the cache.  Every step is a join or an aggregation
 keyed by cell, so nothing is looked up per event.
 
-Events cluster around shared venues, so a few cells carry many events.  The
-cache is joined as a broadcast lookup when its size is proven small; beyond
-that, adaptive execution splits the hot cells of the sort-merge join.  The
+Events cluster around shared venues, so a few cells carry many events.  Spark
+broadcasts the cache while it is small; beyond that, adaptive execution splits
+the hot cells of the sort-merge join.  The
 list of misses aggregates by cell, which combines map-side first.
 """
 
@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.geohash import with_geohash
-from bidscope.functions.parsing import lenient_double
+from bidscope.functions.parsing import coordinate
 from bidscope.functions.text import drop_empty
-from bidscope.operators.joins import bounded_broadcast
 from bidscope.session import materialise
 
 # The national bounding box in degrees: longitude 73..136, latitude 3..53.
@@ -31,7 +30,7 @@ LAT_MIN, LAT_MAX = 3.0, 53.0
 def with_point(log: DataFrame) -> DataFrame:
     """Add ``_lon`` and ``_lat``: the event coordinates parsed leniently as doubles."""
     return log.withColumns(
-        {"_lon": lenient_double(F.col("longed")), "_lat": lenient_double(F.col("lat"))}
+        {"_lon": coordinate(F.col("longed")), "_lat": coordinate(F.col("lat"))}
     )
 
 
@@ -61,11 +60,16 @@ def cache_table(geo_cells: DataFrame) -> DataFrame:
 
 
 def with_districts(log_with_cell: DataFrame, cache: DataFrame, out_col: str = "districts") -> DataFrame:
-    """Attach the cached district list of each event's cell (null when uncached)."""
-    side = bounded_broadcast(
-        cache.select(F.col("cell").alias("_cell"), F.col("districts").alias(out_col))
-    )
-    return log_with_cell.join(side, log_with_cell["cell"] == side["_cell"], "left").drop("_cell")
+    """Attach the cached district list of each event's cell (null when uncached).
+
+    Events without a cell join on one of many keys that no cell can equal, so
+    a shuffled join spreads them instead of sending them all to one task.
+    """
+    side = cache.select(F.col("cell").alias("_key"), F.col("districts").alias(out_col))
+    spread_by = [c for c in ("sessionid", "longed", "lat") if c in log_with_cell.columns]
+    nowhere = F.concat(F.lit("none "), F.pmod(F.xxhash64(*spread_by), F.lit(10_000)).cast("string"))
+    keyed = log_with_cell.withColumn("_key", F.coalesce(F.col("cell"), nowhere))
+    return keyed.join(side, "_key", "left").drop("_key")
 
 
 def cell_misses(log: DataFrame, cache: DataFrame) -> DataFrame:
@@ -129,21 +133,22 @@ def refresh_cache(log: DataFrame, cache: DataFrame, reply_areas: DataFrame) -> t
     return cells, pending
 
 
+def _stored_text() -> Column:
+    return F.when(F.col("usable"), F.array_join(F.col("districts"), ",")).otherwise(F.lit(""))
+
+
 def refresh_cache_first_reply(log: DataFrame, geo_cells: DataFrame, reply_areas: DataFrame) -> DataFrame:
     """Fill the cache as the original lookup service did.
 
     Each missed cell stores the first reply fetched for it, whatever its
-    status; a failed or unparsable reply is stored as ``""``.  Names are
+    status (replies tied in time: the smallest text); a failed or unparsable reply is stored as ``""``.  Names are
     stored comma-joined in reply order.  Returns ``(cell, districts, source)``
     with ``districts`` as text, like the raw cache.
     """
     misses = checkpointed_misses(log, cache_table(geo_cells))
     replies = reply_areas.join(misses.select("cell"), "cell", "left_semi")
     first = replies.groupBy("cell").agg(
-        F.min_by(
-            F.when(F.col("usable"), F.array_join(F.col("districts"), ",")).otherwise(F.lit("")),
-            F.col("fetched_at"),
-        ).alias("districts")
+        F.min(F.struct("fetched_at", _stored_text().alias("districts")))["districts"].alias("districts")
     )
     return geo_cells.select("cell", "districts", F.lit("cache").alias("source")).unionByName(
         first.select("cell", "districts", F.lit("reply").alias("source"))

@@ -12,8 +12,8 @@ Scale notes:
 
 * Minima are taken with ``min`` aggregates, never by collecting neighbour
   lists, because placeholder IDs (an all-zero IMEI, say) link huge numbers of
-  devices and form hubs.  Joining a hub's adjacency back to its minimum is a
-  skewed join that adaptive execution splits.
+  devices and form hubs.  Joining a hub's adjacency back to its minimum is
+  shaped so that adaptive execution can split it.
 * Each round's edge table is checkpointed to the shared checkpoint folder,
   which cuts the lineage and lets a lost executor recompute one round instead
   of the whole loop.
@@ -28,12 +28,6 @@ from pyspark.sql import functions as F
 from bidscope.operators.user_ids import user_id_list
 from bidscope.session import checkpoint_root, materialise
 
-DEFAULT_MAX_ROUNDS = 60
-# A vertex with more edges than this is a hub whose edges are spread over
-# HUB_SPLIT tasks when joined with its minimum.
-DEFAULT_HOT_DEGREE = 1_000_000
-HUB_SPLIT = 64
-
 
 def with_user_ids(log: DataFrame) -> DataFrame:
     """Add ``ids`` (every non-blank prefixed ID) and ``anchor`` (its first ID)."""
@@ -56,43 +50,27 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     return materialise(pairs).where(F.col("u") != F.col("v"))
 
 
-def _with_minimum(pairs: DataFrame, hot_degree: int | None) -> tuple[DataFrame, DataFrame]:
+def _with_minimum(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(u, v, m)``: each pair with ``m``, the smallest ``v`` of its ``u``; and ``(u, m)``.
 
-    The minimum is an aggregate joined back on ``u``.  A hub (a ``u`` with
-    more than ``hot_degree`` pairs, such as a placeholder ID shared by
-    millions of devices) would send all its pairs to one task, so hub pairs
-    are spread over ``HUB_SPLIT`` salts taken from a hash of ``v`` (the same
-    on every retry) and the hub's minimum row is copied once per salt.  Hubs
-    hold more than ``hot_degree`` pairs each, so there are at most
-    ``pairs / hot_degree`` of them: the broadcast list of hubs is bounded by
-    construction.  ``hot_degree=None`` means no vertex can be a hub and
-    skips the salting.
+    A hub, such as a placeholder ID shared by millions of devices, has a large
+    part of all pairs under one ``u``.  Adaptive execution splits such a key
+    only where both sides of a join come straight from a shuffle, so the
+    aggregated minima (one small row per vertex) are dealt out once more.
     """
-    if hot_degree is None:
-        minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
-        return pairs.join(minima, "u").select("u", "v", "m"), minima
-    stats = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("deg"))
-    hubs = F.broadcast(stats.where(F.col("deg") > hot_degree).select("u", F.lit(True).alias("_hub")))
-    salted_pairs = pairs.join(hubs, "u", "left").select(
-        "u", "v",
-        F.when(F.col("_hub"), F.pmod(F.xxhash64("v"), F.lit(HUB_SPLIT)).cast("int"))
-        .otherwise(F.lit(0)).alias("_salt"),
-    )
-    salted_minima = stats.join(hubs, "u", "left").select(
-        "u", "m",
-        F.explode(
-            F.when(F.col("_hub"), F.sequence(F.lit(0), F.lit(HUB_SPLIT - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_salt"),
-    )
-    joined = salted_pairs.join(salted_minima, ["u", "_salt"]).select("u", "v", "m")
-    return joined, stats.select("u", "m")
+    minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    spread = minima.repartition(_partitions(pairs))
+    return pairs.join(spread.hint("merge"), "u").select("u", "v", "m"), minima
 
 
-def _large_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    joined, _ = _with_minimum(both, hot_degree)
+    joined, _ = _with_minimum(both)
     return (
         joined.where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
@@ -100,9 +78,9 @@ def _large_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, hot_degree: int | None) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
-    with_min, minima = _with_minimum(edges, hot_degree)
+    with_min, minima = _with_minimum(edges)
     moved = with_min.where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
@@ -122,55 +100,41 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_parents.unionByName(chained).limit(1).count() == 0
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-    hot_degree: int = DEFAULT_HOT_DEGREE,
-) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(id, root)`` for every vertex on a non-self edge; root is the component minimum.
 
-    Vertices of any orderable type work.  Raises ``RuntimeError`` when the
-    rounds do not converge within ``max_rounds``.
+    Vertices of any orderable type work.  Every round that changes the graph
+    lowers some vertex's parent, so the rounds end; they run until every
+    vertex points at its root.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = _canonical(edges, src, dst)
-    # A vertex has at most twice as many pairs as there are edges, and the
-    # star steps never add edges, so a small first edge table means no round
-    # can hold a hub and the salting is skipped.
-    degree = hot_degree if 2 * current.count() > hot_degree else None
-    for _ in range(max_rounds):
-        current = materialise(_small_star(_large_star(current, degree), degree))
-        if _is_star_forest(current):
-            return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
-                current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
-            )
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def components_of(
-    vertices: DataFrame,
-    edges: DataFrame,
-    src: str,
-    dst: str,
-    id_col: str,
-    hot_degree: int = DEFAULT_HOT_DEGREE,
-) -> DataFrame:
-    """``(id_col, root)`` for every vertex, lone vertices rooting themselves."""
-    roots = connected_components(edges, src, dst, hot_degree=hot_degree)
-    joined = vertices.select(id_col).distinct().join(
-        roots.withColumnRenamed("id", id_col), id_col, "left"
+    checkpoint_root(edges.sparkSession)
+    return _components(_canonical(edges, src, dst))
+
+
+def _components(current: DataFrame) -> DataFrame:
+    while not _is_star_forest(current):
+        current = materialise(_small_star(_large_star(current)))
+    return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
+        current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
     )
-    return joined.select(id_col, F.coalesce("root", id_col).alias("root"))
+
+
+def linked_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(id, root)`` for every value of ``dst``, lone vertices rooting themselves.
+
+    Each vertex must occur as a ``dst``, if only on its self-loop.  The edges
+    are computed once and saved, so what they derive from is read once.
+    """
+    saved = materialise(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    links = saved.where(F.col("u") != F.col("v"))
+    roots = _components(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    joined = saved.select(F.col("v").alias("id")).distinct().join(roots, "id", "left")
+    return joined.select("id", F.coalesce("root", "id").alias("root"))
 
 
 def identity_components(log_with_ids: DataFrame) -> DataFrame:
     """``(id, user_key)``: each ID with the smallest ID of its connected user."""
-    vertices = log_with_ids.select(F.explode("ids").alias("id"))
-    comps = components_of(vertices, identity_edges(log_with_ids), "src", "dst", "id")
-    return comps.withColumnRenamed("root", "user_key")
+    return linked_components(identity_edges(log_with_ids), "src", "dst").withColumnRenamed("root", "user_key")
 
 
 def identity_vertices(anchor_tags: DataFrame, log_with_ids: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import drop_empty, split_keep_inner, utf16_length
-from bidscope.operators.joins import bounded_broadcast
 
 # OS tags for client codes 1, 2 and 3; any other code gets the fourth.
 OS_TAGS = ["D00010001", "D00010002", "D00010003"]
@@ -120,13 +119,12 @@ def explode_tags(
     """One row per event and distinct tag, with the ``keep`` columns.
 
     When ``stopwords`` is given, keyword tags ``K`` + stop word are removed
-    by an anti-join against the stop list (a broadcast lookup when the list
-    is proven small).  No other family starts with ``K``, so the anti-join
+    by an anti-join against the stop list.  No other family starts with ``K``, so the anti-join
     runs over all tags at once.
     """
     exploded = events.select(*keep, F.explode(F.array_distinct(tags)).alias("tag"))
     if stopwords is None:
         return exploded
     # Repeated stop words cannot change an anti-join, so no de-duplication.
-    stop_tags = bounded_broadcast(stopwords.select(F.concat(F.lit("K"), F.col("word")).alias("tag")))
+    stop_tags = stopwords.select(F.concat(F.lit("K"), F.col("word")).alias("tag"))
     return exploded.join(stop_tags, "tag", "left_anti").select(*keep, "tag")

@@ -64,7 +64,7 @@ def unified_profiles_compat(spark: SparkSession, base_dir: str) -> DataFrame:
         identity.java_string_hash(F.col("anchor")).alias("src"),
         F.explode(F.transform("ids", identity.java_string_hash)).alias("dst"),
     )
-    roots = identity.components_of(ids.select("h"), hashed_edges, "src", "dst", "h")
+    roots = identity.linked_components(hashed_edges.distinct(), "src", "dst").withColumnRenamed("id", "h")
     members = ids.join(roots, "h").select("id", F.col("root").alias("user_key"), F.col("h").alias("key"))
     return identity.component_profiles(hashed_weights, members)
 

@@ -42,8 +42,8 @@ def _union_find(edges):
     return {v: find(v) for v in list(parent)}
 
 
-@pytest.mark.parametrize("seed,hot_degree", [(1, 1_000_000), (2, 1_000_000), (3, 5), (4, 2)])
-def test_components_match_union_find(spark, seed, hot_degree):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find(spark, seed):
     rng = random.Random(seed)
     n = 300
     edges = [(f"v{rng.randrange(n):03d}", f"v{rng.randrange(n):03d}") for _ in range(250)]
@@ -51,8 +51,8 @@ def test_components_match_union_find(spark, seed, hot_degree):
     edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]
     edges += [("h000", f"h{i:03d}") for i in range(1, 80)]
     df = spark.createDataFrame(edges, "src string, dst string")
-    verts = df.select(F.col("src").alias("id")).union(df.select("dst"))
-    comps = identity.components_of(verts, df, "src", "dst", "id", hot_degree=hot_degree)
+    loops = df.select("src", F.col("src").alias("dst"))
+    comps = identity.linked_components(df.union(loops), "src", "dst")
     got = {r["id"]: r["root"] for r in comps.collect()}
     assert got == _union_find(edges)
 
