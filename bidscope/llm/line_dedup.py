@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.corpus import (
-    KEY, KEY_SCHEMA, batch_of, new_rows, read_documents, saved, slices, texts_as_bytes, whole_runs,
+    KEY, KEY_SCHEMA, batch_of, new_rows, read_documents, slices, texts_as_bytes, whole_runs,
     with_key, with_whole_row,
 )
+from bidscope.session import materialise
 
 # A line found in at least this many documents is boilerplate.
 DEFAULT_MIN_DOCS = 10
@@ -96,11 +97,11 @@ def duplicate_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS, keep_firs
     documents hold it; with ``keep_first`` its first occurrence in key order
     stays.
     """
-    lines = saved(with_key(docs, "text").mapInArrow(_line_hashes, _LINES))
+    lines = materialise(with_key(docs, "text").mapInArrow(_line_hashes, _LINES))
     order = ["hash1", "hash2", *KEY]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order, "line")
-    runs = saved(ranged.mapInArrow(_judge_runs(min_docs, keep_first), _RUNS))
+    runs = materialise(ranged.mapInArrow(_judge_runs(min_docs, keep_first), _RUNS))
     # At most two shared runs a partition, each with one summary row and
     # fewer than min_docs documents of undecided rows.
     line_hash = Window.partitionBy("hash1", "hash2")

@@ -46,7 +46,7 @@ SENTENCE_CUT, INNER_CUT = 2, 8
 INNER_STEP = 32
 BLOCK_TOKENS = 1 << 20
 # Words remembered by a worker; beyond them it starts afresh.
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 19
 
 
 class WordEncoder:
@@ -179,7 +179,7 @@ def _packed(definition: str, length: int, with_ids: bool):
             names = [pa.concat_arrays(names).slice(first)]
             return pa.RecordBatch.from_pydict(columns)
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             new, sizes = encoder.encode(list(texts_as_bytes(batch.column("text"))))
             ids = np.append(ids, new)
             names.append(batch.column("doc_id"))

@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.corpus import (
-    KEY, KEY_SCHEMA, batch_of, new_rows, read_documents, saved, slices, texts_as_bytes, whole_runs,
+    KEY, KEY_SCHEMA, batch_of, new_rows, read_documents, slices, texts_as_bytes, whole_runs,
     with_key, with_whole_row,
 )
 from bidscope.operators.identity import connected_components
+from bidscope.session import materialise
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -158,7 +159,7 @@ def with_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one of each near-duplicate group: the one with the smallest ``doc_id``."""
-    prints = saved(fingerprints(docs, shingle_words))
+    prints = materialise(fingerprints(docs, shingle_words))
     member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY)
     chosen = with_components(prints, max_bits).groupBy("root").agg(F.min(member).alias("m")).select("m.key1", "m.key2")
     rows = with_whole_row(docs).join(chosen, KEY)
@@ -172,7 +173,7 @@ def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     Fingerprints are taken over three-word shingles and linked at three or
     fewer differing bits.
     """
-    grouped = with_components(saved(fingerprints(read_documents(spark, base_dir))))
+    grouped = with_components(materialise(fingerprints(read_documents(spark, base_dir))))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")).repartition(parts)
     return grouped.join(smallest, "root").select(

@@ -120,7 +120,7 @@ def _beginnings(text: str) -> Counter:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each word beginning over toxic and other texts."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 1 << 20):
         counts = (Counter(), Counter())
         texts = Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
