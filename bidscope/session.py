@@ -59,14 +59,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder, computing it once.
+    """Compute ``df`` once and checkpoint it to the shared folder.
 
-    Persisting first lets the checkpoint write read cached rows instead of
-    recomputing the plan; the checkpoint then cuts the lineage, so a lost
-    executor recomputes from the saved files, not from the start.
+    This cuts the lineage: a lost executor reads the saved files again
+    instead of recomputing the plan from its start.
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint()
-    cached.unpersist()
-    return saved
+    return df.checkpoint()
