@@ -81,7 +81,7 @@ class WordEncoder:
         distinct = set(words)
         if len(self.known) + len(distinct) > MAX_WORDS:
             self._forget()
-        if missing := distinct - self.known.keys():
+        if missing := [w for w in distinct if w not in self.known]:
             self._learn(sorted(missing))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sizes = self.starts[at + 1] - self.starts[at]
