@@ -56,6 +56,23 @@ def saved_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def saved_buckets(df: DataFrame, by: str, name: str) -> DataFrame:
+    """Like :func:`saved_table`, stored by a hash of column ``by``: joins on it leave these rows in place.
+
+    Buckets need a catalog entry while the table is opened; it is an external
+    one, so dropping it leaves the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(parts, by).option("path", path).option("compression", "zstd").saveAsTable(table)
+    opened = spark.table(table)
+    opened.schema
+    spark.sql(f"DROP TABLE {table}")
+    return opened
+
+
 def bucket(share: int, parts: int, *columns: str) -> Column:
     """True for rows whose CRC-32 of the columns' text leaves ``share`` when divided by ``parts``."""
     return F.crc32(F.concat_ws("\x00", *[F.col(c).cast("string") for c in columns])) % parts == share

@@ -28,64 +28,75 @@ result.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from bidscope.llm.corpus import bucket, read_documents, saved_table, slices, text_or_empty, texts_as_bytes
+from bidscope.llm.corpus import bucket, read_documents, saved_buckets, saved_table, slices, text_or_empty, texts_as_bytes
 
 SAMPLES = 3
-BLOCK_TOKENS = 1 << 20
-# Keys that a bucket adds up, on average.
-BUCKET_KEYS = 1 << 21
-# Words whose hashes a worker remembers; beyond them it starts afresh.
-MAX_WORDS = 1 << 19
+BLOCK_TOKENS = 1 << 19
+# Tokens of the corpus for each bucket, on average.
+BUCKET_KEYS = 1 << 19
 # Discounts and strengths of the parent and of the context restaurants.
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.8, 10.0
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.9, 100.0
 
-_END = 0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "block long, doc_id array<{id}>, held array<boolean>, sizes array<long>, words binary, tokens binary"
 
 
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    """A compressed array; the columns of a matrix one after another."""
+    return zstandard.compress(np.ascontiguousarray(values.T, kind).tobytes(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode texts as places in the block's sorted list of word hashes; hash 0 is the end token."""
+    """Encode texts as places in the block's list of word hashes; the end token comes first."""
     number = TaskContext.get().partitionId() << 33
-    known: dict[bytes, int] = {}
-    digest = xxhash.xxh64_intdigest
-    held: list[tuple[pa.Array, pa.Array, list[int], np.ndarray]] = []
+
+    def new_index() -> defaultdict:
+        index = defaultdict(None, {None: 0})
+        index.default_factory = index.__len__
+        return index
 
     def block() -> pa.RecordBatch:
-        ids, flags, sizes, hashes = zip(*held)
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-        columns = [pa.concat_arrays(ids), pa.concat_arrays(flags), pa.array([n for s in sizes for n in s], pa.int64())]
+        words = np.array([0, *[xxhash.xxh64_intdigest(w) or 1 for w in list(index)[1:]]], np.uint64)
+        columns = [pa.concat_arrays(ids), pa.concat_arrays(flags), pa.array(sizes, pa.int64())]
         lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-        blobs = [pa.array([x.tobytes()], pa.binary()) for x in (words, tokens.astype(np.uint32))]
+        blobs = [pa.array([x], pa.binary()) for x in (_pack(words, np.uint64), _pack(np.concatenate(tokens), np.uint32))]
         return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *blobs], names=["block", "doc_id", "held", "sizes", "words", "tokens"])
 
+    index, ids, flags, sizes, tokens, n_tokens = new_index(), [], [], [], [], 0
     for batch in slices(batches, "text", 1 << 20):
-        if len(known) > MAX_WORDS:
-            known.clear()
-        hashes, sizes = [], []
+        places: list[int] = []
         for text in texts_as_bytes(batch.column("text")):
             words = text.lower().split()
-            for word in set(words):
-                if word not in known:
-                    known[word] = digest(word) or 1
-            hashes += map(known.__getitem__, words)
-            hashes.append(_END)
+            places += map(index.__getitem__, words)
+            places.append(0)
             sizes.append(len(words) + 1)
-        held.append((batch.column("doc_id"), batch.column("held"), sizes, np.array(hashes, np.uint64)))
-        if sum(len(h[3]) for h in held) >= BLOCK_TOKENS:
+        ids.append(batch.column("doc_id"))
+        flags.append(batch.column("held"))
+        tokens.append(np.array(places, np.uint32))
+        n_tokens += len(places)
+        if n_tokens >= BLOCK_TOKENS:
             yield block()
-            held, number = [], number + 1
-    if held:
+            index, ids, flags, sizes, tokens, n_tokens = new_index(), [], [], [], [], 0
+            number += 1
+    if ids:
         yield block()
 
 
@@ -93,21 +104,48 @@ class Block:
     """One block's tokens and their contexts, as places in its word list."""
 
     def __init__(self, row: dict):
-        self.row = row
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+        self.words = _unpack(row["words"], np.uint64)
+        self.tokens = _unpack(row["tokens"], np.uint32).astype(np.int64)
         self.sizes = np.array(row["sizes"], np.int64)
         self.train = np.repeat(~np.array(row["held"], bool), self.sizes)
-        # The end token has hash 0, the smallest, and is the context of each first word.
-        self.before = np.append(0, self.tokens[:-1])
-        self.pairs, self.pair_at = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        self.pair_context, self.pair_word = np.divmod(self.pairs, len(self.words))
-        self.pair_hashes = (self.words[self.pair_context] * _MIX ^ self.words[self.pair_word]) * _MIX
-        self.pair_hashes ^= self.pair_hashes >> np.uint64(29)
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """Each token with the one before it as one number; the end token comes before a text."""
+        return np.append(0, self.tokens[:-1]) * len(self.words) + self.tokens
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        return np.unique(self.places)
+
+    @cached_property
+    def pair_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the word of each distinct pair."""
+        return np.divmod(self.pairs, len(self.words))
+
+    @cached_property
+    def pair_hashes(self) -> np.ndarray:
+        context, word = self.pair_ends
+        mixed = (self.words[context] * _MIX ^ self.words[word]) * _MIX
+        return mixed ^ (mixed >> np.uint64(29))
 
 
-def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
-    return ((hashes * _MIX) >> np.uint64(33)).astype(np.int64) % n
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys as compressed steps, equal-valued bytes together."""
+    return zstandard.compress(np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _dealt(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorting order of the hashes, their first 56 bits sorted, and where each of ``n`` equal ranges begins."""
+    order = np.argsort(hashes)
+    keys = hashes[order] >> np.uint64(8)
+    at = ((keys >> np.uint64(24)) * np.uint64(n)) >> np.uint64(32)
+    return order, keys, np.searchsorted(at, np.arange(n + 1, dtype=np.uint64))
 
 
 def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame | None, name: str) -> DataFrame:
@@ -117,33 +155,35 @@ def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame
     ``answer(keys, numbers, first, seed)`` gives the reply's matrix.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                hashes, numbers = question(block, _replies(row, block))
-                at = _buckets(hashes, n_buckets)
-                order = np.argsort(at, kind="stable")
-                cuts = np.searchsorted(at[order], np.arange(n_buckets + 1))
-                for b in np.flatnonzero(np.diff(cuts)):
-                    part = order[cuts[b] : cuts[b + 1]]
-                    blobs = [pa.array([x.tobytes()], pa.binary()) for x in (hashes[part], numbers[part].astype(np.float32))]
-                    yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([b], pa.int64()), *blobs], names=["block", "bucket", "hashes", "numbers"])
+        for row in _rows(batches):
+            block = Block(row)
+            hashes, numbers = question(block, _replies(row, block))
+            order, keys, cuts = _dealt(hashes, n_buckets)
+            parts = [(b, slice(cuts[b], cuts[b + 1])) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+            numbers = numbers[order]
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([row["block"]] * len(parts)),
+                "bucket": pa.array([b for b, _ in parts], pa.int64()),
+                "hashes": pa.array([_pack_sorted(keys[p]) for _, p in parts], pa.binary()),
+                "numbers": pa.array([_pack(numbers[p], np.float64) for _, p in parts], pa.binary()),
+            })
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket_at, rows in _by_bucket(batches):
             rows.sort(key=lambda r: r[0])
-            hashes = np.concatenate([np.frombuffer(h, np.uint64) for _, h, _ in rows])
-            numbers = np.concatenate([np.frombuffer(x, np.float32).reshape(len(h) // 8, -1) for _, h, x in rows])
+            asked = [_unpack_sorted(h) for _, h, _ in rows]
+            numbers = np.concatenate([_unpack(x, np.float64).reshape(-1, len(h)).T for h, (_, _, x) in zip(asked, rows)])
+            hashes = np.concatenate(asked)
             keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
             sums = np.column_stack([np.bincount(place, column, len(keys)) for column in numbers.T])
             found, totals = answer(sums, numbers[first], np.random.default_rng(bucket_at))
             owner = np.zeros(len(hashes), bool)
             owner[first] = True
-            out = np.column_stack([found[place], owner]).astype(np.float32)
-            ends = np.cumsum([0, *[len(h) // 8 for _, h, _ in rows]])
+            out = np.column_stack([found[place], owner])
+            ends = np.cumsum([0, *map(len, asked)])
             yield pa.RecordBatch.from_arrays([
                 pa.array([r[0] for r in rows]), pa.array([bucket_at] * len(rows), pa.int64()),
-                pa.array([out[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+                pa.array([_pack(out[a:b], np.float64) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                 pa.array([list(totals), *[None] * (len(rows) - 1)], pa.list_(pa.float64())),
             ], names=["block", "bucket", "reply", "totals"])
 
@@ -156,7 +196,8 @@ def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int, bytes, bytes]]]]:
     now, rows = None, []
     for batch in batches:
-        for block, at, hashes, numbers in zip(*[c.to_pylist() for c in batch.columns]):
+        for block, at, hashes, numbers in zip(*batch.columns):
+            block, at, hashes, numbers = block.as_py(), at.as_py(), hashes.as_py(), numbers.as_py()
             if at != now and rows:
                 yield now, rows
                 rows = []
@@ -166,6 +207,12 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tu
         yield now, rows
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _with_replies(blocks: DataFrame, replies: DataFrame | None) -> DataFrame:
     if replies is None:
         return blocks
@@ -179,10 +226,11 @@ def _replies(row: dict, block: Block) -> dict[str, np.ndarray]:
     for name in {r["round"] for r in row.get("replies") or ()}:
         parts = sorted((r for r in row["replies"] if r["round"] == name), key=lambda r: r["bucket"])
         hashes = block.pair_hashes if name == "seats" else block.words
-        at = _buckets(hashes, row["n_buckets"])
-        stacked = np.frombuffer(b"".join(p["reply"] for p in parts), np.float32).reshape(len(hashes), -1)
+        order, _, cuts = _dealt(hashes, row["n_buckets"])
+        sizes = np.diff(cuts)
+        stacked = np.concatenate([_unpack(p["reply"], np.float64).reshape(-1, sizes[p["bucket"]]).T for p in parts])
         found[name] = np.empty_like(stacked)
-        found[name][np.argsort(at, kind="stable")] = stacked
+        found[name][order] = stacked
     return found
 
 
@@ -218,17 +266,20 @@ def _word_totals(sums: np.ndarray, first: np.ndarray, rng: np.random.Generator):
 def _pair_question(n_tokens: float):
     def ask(block: Block, replies: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         counts = replies["words"][:, 0].astype(np.float64)
-        seen = np.bincount(block.pair_at[block.train], minlength=len(block.pairs))
+        seen = np.zeros(len(block.pairs))
+        trained, times = np.unique(block.places[block.train], return_counts=True)
+        seen[np.searchsorted(block.pairs, trained)] = times
+        context, word = block.pair_ends
         # Before the sweep a context has about as many tables as words of its frequency have different successors.
-        strength = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * counts[block.pair_context] ** 0.9
-        return block.pair_hashes, np.column_stack([seen, strength * counts[block.pair_word] / max(n_tokens, 1)])
+        strength = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * counts[context] ** 0.9
+        return block.pair_hashes, np.column_stack([seen, np.round(8 * np.log2(strength * (counts[word] + 1) / (n_tokens + 1)))])
 
     return ask
 
 
 def _seatings(sums: np.ndarray, first: np.ndarray, rng: np.random.Generator):
     customers = sums[:, 0]
-    tables = [seat(customers, first[:, 1].astype(np.float64), CONTEXT_DISCOUNT, rng) for _ in range(SAMPLES)]
+    tables = [seat(customers, np.exp2(first[:, 1] / 8), CONTEXT_DISCOUNT, rng) for _ in range(SAMPLES)]
     return np.column_stack([customers, *tables]), ()
 
 
@@ -238,7 +289,7 @@ def _table_question(block: Block, replies: dict[str, np.ndarray]) -> tuple[np.nd
     own = seats[:, -1] > 0
     sums = [
         np.bincount(at[own], seats[own, 1 + s], len(block.words))
-        for at in (block.pair_context, block.pair_word) for s in range(SAMPLES)
+        for at in block.pair_ends for s in range(SAMPLES)
     ]
     return block.words, np.column_stack(sums)
 
@@ -253,34 +304,34 @@ def _parent_seating(n_known: float):
     return answer
 
 
-def _score(n_tokens: float, n_known: float, parent: np.ndarray):
+def _score(n_tokens: float, n_known: float, parent: np.ndarray, id_type: pa.DataType):
     """Scores of each block's documents from the answers of all rounds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                replies = _replies(row, block)
-                counts = replies["words"][:, 0].astype(np.float64)
-                base = np.log10((counts + 1) / (n_tokens + n_known + 1))
-                seats, tables = replies["seats"].astype(np.float64), replies["tables"].astype(np.float64)
-                chance = np.zeros(len(block.pairs))
-                for s in range(SAMPLES):
-                    customers, seated = parent[s], parent[SAMPLES + s]
-                    word = np.maximum(tables[:, SAMPLES + s] - PARENT_DISCOUNT * tables[:, 2 * SAMPLES + s], 0)
-                    word += (PARENT_STRENGTH + PARENT_DISCOUNT * seated) / (n_known + 1)
-                    word /= PARENT_STRENGTH + customers
-                    own = np.maximum(seats[:, 0] - CONTEXT_DISCOUNT * seats[:, 1 + s], 0)
-                    rest = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * tables[block.pair_context, s]
-                    chance += (own + rest * word[block.pair_word]) / (CONTEXT_STRENGTH + counts[block.pair_context])
-                scores = np.log10(chance / SAMPLES)[block.pair_at]
-                starts = np.cumsum(block.sizes) - block.sizes
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_id"], batch.schema.field("doc_id").type.value_type),
-                    pa.array(row["held"], pa.bool_()), pa.array(block.sizes),
-                    pa.array(np.add.reduceat((counts > 0)[block.tokens].astype(np.int64), starts)),
-                    pa.array(np.full(len(starts), int(n_tokens))),
-                    pa.array(np.add.reduceat(base[block.tokens], starts)), pa.array(np.add.reduceat(scores, starts)),
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            block = Block(row)
+            replies = _replies(row, block)
+            counts = replies["words"][:, 0].astype(np.float64)
+            base = np.log10((counts + 1) / (n_tokens + n_known + 1))
+            seats, tables = replies["seats"].astype(np.float64), replies["tables"].astype(np.float64)
+            context, word_at = block.pair_ends
+            chance = np.zeros(len(block.pairs))
+            for s in range(SAMPLES):
+                customers, seated = parent[s], parent[SAMPLES + s]
+                word = np.maximum(tables[:, SAMPLES + s] - PARENT_DISCOUNT * tables[:, 2 * SAMPLES + s], 0)
+                word += (PARENT_STRENGTH + PARENT_DISCOUNT * seated) / (n_known + 1)
+                word /= PARENT_STRENGTH + customers
+                own = np.maximum(seats[:, 0] - CONTEXT_DISCOUNT * seats[:, 1 + s], 0)
+                rest = CONTEXT_STRENGTH + CONTEXT_DISCOUNT * tables[context, s]
+                chance += (own + rest * word[word_at]) / (CONTEXT_STRENGTH + counts[context])
+            scores = np.log10(chance / SAMPLES)[np.searchsorted(block.pairs, block.places)]
+            starts = np.cumsum(block.sizes) - block.sizes
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["doc_id"], id_type),
+                pa.array(row["held"], pa.bool_()), pa.array(block.sizes),
+                pa.array(np.add.reduceat((counts > 0)[block.tokens].astype(np.int64), starts)),
+                pa.array(np.full(len(starts), int(n_tokens))),
+                pa.array(np.add.reduceat(base[block.tokens], starts)), pa.array(np.add.reduceat(scores, starts)),
+            ], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return run
 
@@ -294,9 +345,10 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", held_out.alias("held"), text_or_empty().alias("text"))
-    blocks = saved_table(rows.mapInArrow(_blocks, _BLOCKS.format(id=id_type)), "corpus-blocks")
-    size = blocks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
-    n_buckets = max(1, size // 4 // BUCKET_KEYS)
+    # Saved in buckets, so that no round has to move the blocks.
+    blocks = saved_buckets(rows.mapInArrow(_blocks, _BLOCKS.format(id=id_type)), "block", "corpus_blocks")
+    n_all = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    n_buckets = max(1, n_all // BUCKET_KEYS)
     blocks = blocks.withColumn("n_buckets", F.lit(n_buckets))
 
     def totals(replies: DataFrame, n: int) -> np.ndarray:
@@ -314,7 +366,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     parent = totals(tables, 2 * SAMPLES)
     told = known.union(seats).union(named(tables, "tables"))
     schema = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _with_replies(blocks, told).mapInArrow(_score(n_tokens, n_known, parent), schema)
+    return _with_replies(blocks, told).mapInArrow(_score(n_tokens, n_known, parent, to_arrow_type(docs.schema["doc_id"].dataType)), schema)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
