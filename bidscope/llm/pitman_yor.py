@@ -55,13 +55,19 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS = "block long, doc_id array<{id}>, held array<boolean>, sizes array<long>, words binary, tokens binary"
 
 
-def _pack(values: np.ndarray, kind: type) -> bytes:
-    """A compressed array; the columns of a matrix one after another."""
-    return zstandard.compress(np.ascontiguousarray(values.T, kind).tobytes(), 1)
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed whole numbers, the columns of a matrix one after another.
+
+    Bytes of equal weight are stored together: those of small numbers are
+    nearly all zero.
+    """
+    planes = np.ascontiguousarray(values.T).astype(np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), kind)
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T
+    return np.ascontiguousarray(planes).view(np.int64).reshape(-1)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +83,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.array([0, *[xxhash.xxh64_intdigest(w) or 1 for w in list(index)[1:]]], np.uint64)
         columns = [pa.concat_arrays(ids), pa.concat_arrays(flags), pa.array(sizes, pa.int64())]
         lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-        blobs = [pa.array([x], pa.binary()) for x in (_pack(words, np.uint64), _pack(np.concatenate(tokens), np.uint32))]
+        blobs = [pa.array([x], pa.binary()) for x in (_pack(words.view(np.int64)), _pack(np.concatenate(tokens)))]
         return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *blobs], names=["block", "doc_id", "held", "sizes", "words", "tokens"])
 
     index, ids, flags, sizes, tokens, n_tokens = new_index(), [], [], [], [], 0
@@ -104,8 +110,8 @@ class Block:
     """One block's tokens and their contexts, as places in its word list."""
 
     def __init__(self, row: dict):
-        self.words = _unpack(row["words"], np.uint64)
-        self.tokens = _unpack(row["tokens"], np.uint32).astype(np.int64)
+        self.words = _unpack(row["words"]).view(np.uint64)
+        self.tokens = _unpack(row["tokens"])
         self.sizes = np.array(row["sizes"], np.int64)
         self.train = np.repeat(~np.array(row["held"], bool), self.sizes)
 
@@ -130,16 +136,6 @@ class Block:
         return mixed ^ (mixed >> np.uint64(29))
 
 
-def _pack_sorted(keys: np.ndarray) -> bytes:
-    """Sorted keys as compressed steps, equal-valued bytes together."""
-    return zstandard.compress(np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
-
-
-def _unpack_sorted(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def _dealt(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorting order of the hashes, their first 56 bits sorted, and where each of ``n`` equal ranges begins."""
     order = np.argsort(hashes)
@@ -149,7 +145,7 @@ def _dealt(hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame | None, name: str) -> DataFrame:
-    """One round: ``(block, bucket, reply)`` for what each block asks.
+    """One round: ``(block, bucket, reply)`` for what each block asks, all in whole numbers.
 
     ``question(block, replies)`` gives key hashes and a matrix of numbers;
     ``answer(keys, numbers, first, seed)`` gives the reply's matrix.
@@ -164,15 +160,15 @@ def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([row["block"]] * len(parts)),
                 "bucket": pa.array([b for b, _ in parts], pa.int64()),
-                "hashes": pa.array([_pack_sorted(keys[p]) for _, p in parts], pa.binary()),
-                "numbers": pa.array([_pack(numbers[p], np.float64) for _, p in parts], pa.binary()),
+                "hashes": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for _, p in parts], pa.binary()),
+                "numbers": pa.array([_pack(numbers[p]) for _, p in parts], pa.binary()),
             })
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket_at, rows in _by_bucket(batches):
             rows.sort(key=lambda r: r[0])
-            asked = [_unpack_sorted(h) for _, h, _ in rows]
-            numbers = np.concatenate([_unpack(x, np.float64).reshape(-1, len(h)).T for h, (_, _, x) in zip(asked, rows)])
+            asked = [np.cumsum(_unpack(h).view(np.uint64), dtype=np.uint64) for _, h, _ in rows]
+            numbers = np.concatenate([_unpack(x).reshape(-1, len(h)).T for h, (_, _, x) in zip(asked, rows)])
             hashes = np.concatenate(asked)
             keys, first, place = np.unique(hashes, return_index=True, return_inverse=True)
             sums = np.column_stack([np.bincount(place, column, len(keys)) for column in numbers.T])
@@ -183,7 +179,7 @@ def _ask(blocks: DataFrame, n_buckets: int, question, answer, replies: DataFrame
             ends = np.cumsum([0, *map(len, asked)])
             yield pa.RecordBatch.from_arrays([
                 pa.array([r[0] for r in rows]), pa.array([bucket_at] * len(rows), pa.int64()),
-                pa.array([_pack(out[a:b], np.float64) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+                pa.array([_pack(out[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                 pa.array([list(totals), *[None] * (len(rows) - 1)], pa.list_(pa.float64())),
             ], names=["block", "bucket", "reply", "totals"])
 
@@ -228,7 +224,7 @@ def _replies(row: dict, block: Block) -> dict[str, np.ndarray]:
         hashes = block.pair_hashes if name == "seats" else block.words
         order, _, cuts = _dealt(hashes, row["n_buckets"])
         sizes = np.diff(cuts)
-        stacked = np.concatenate([_unpack(p["reply"], np.float64).reshape(-1, sizes[p["bucket"]]).T for p in parts])
+        stacked = np.concatenate([_unpack(p["reply"]).reshape(-1, sizes[p["bucket"]]).T for p in parts])
         found[name] = np.empty_like(stacked)
         found[name][order] = stacked
     return found
