@@ -161,7 +161,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS) -> Data
 
     @F.udf("string", useArrow=True)
     def shortened(text, keep):
-        return kept_lines(text.encode(), keep)[0].decode()
+        return text if keep is None else kept_lines((text or "").encode(), keep)[0].decode()
 
     hit = F.col("keep").isNotNull()
     changed = rows.withColumn("text", F.when(hit, shortened("row.text", "keep")).otherwise(F.col("row.text")))

@@ -117,41 +117,45 @@ def _parse_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch_of(schema, *[np.concatenate(c) for c in zip(*found)])
 
 
-def _spell_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of the listed phrases, with the part of the trigger that it belongs to."""
-    schema = pa.schema([(c, pa.int64()) for c in ("trigger", "part", "window", *KEY, "start", "alone")])
-    rolling = RollingHash()
-    for batch in slices(batches, "text", 1 << 20):
+def _spell_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each listed phrase, once for every part of its trigger."""
+    for batch in slices(batches, "text", 2 << 20):
         data, ends = text_buffers(batch.column("text"))
         found = []
         for i, phrases in enumerate(batch.column("phrases").to_pylist()):
             raw = data[ends[i] : ends[i + 1]]
             keys = [batch.column(k)[i].as_py() for k in KEY]
             for p in phrases:
-                windows = rolling.windows(rolling.sums(raw[p["first"] : p["last"] + PASSAGE]), PASSAGE)
-                n = len(windows)
-                found.append((
-                    np.full(n, p["trigger"]), (windows >> np.uint64(8)).astype(np.int64) % p["parts"], windows.view(np.int64),
-                    np.full(n, keys[0]), np.full(n, keys[1]), np.arange(p["first"], p["last"] + 1), np.full(n, int(p["alone"])),
-                ))
+                text = raw[p["first"] : p["last"] + PASSAGE].tobytes()
+                found += [(p["trigger"], part, p["parts"], *keys, p["first"], int(p["alone"]), text) for part in range(p["parts"])]
         if found:
-            yield batch_of(schema, *[np.concatenate(c) for c in zip(*found)])
+            *numbers, texts = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(c, pa.int64()) for c in numbers], pa.array(texts, pa.binary())],
+                names=["trigger", "part", "parts", *KEY, "first", "alone", "phrase_text"],
+            )
 
 
 def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of window starts that occur in more than one place, of phrases that occur once."""
     schema = pa.schema([(c, pa.int64()) for c in (*KEY, "first", "last")])
-    for (trigger, part, window, key1, key2, start, alone), _ in whole_runs(batches, 3):
-        new = new_rows(trigger, part, window)
-        single = new & np.append(new[1:], True)
-        hit = ~single & (alone == 1)
-        key1, key2, start = key1[hit], key2[hit], start[hit]
-        order = np.lexsort((start, key2, key1))
-        key1, key2, start = key1[order], key2[order], start[order]
-        opens = np.flatnonzero(new_rows(key1, key2, start - np.arange(len(start))))
-        closes = np.append(opens[1:], len(start)) - 1
+    rolling = RollingHash()
+    for (_, part, parts, key1, key2, first, alone, texts), _ in whole_runs(batches, 2):
+        hashes = [rolling.windows(rolling.sums(np.frombuffer(t, np.uint8)), PASSAGE) for t in texts]
+        sizes = np.array([len(h) for h in hashes])
+        phrase = np.repeat(np.arange(len(sizes)), sizes)
+        start = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[phrase]
+        windows = np.concatenate(hashes)
+        own = np.flatnonzero((windows >> np.uint64(8)).astype(np.int64) % parts[phrase] == part[phrase])
+        order = own[np.argsort(windows[own])]
+        new = new_rows(windows[order])
+        hit = order[~(new & np.append(new[1:], True))]
+        hit = np.sort(hit[alone[phrase[hit]] == 1])
+        opens = np.flatnonzero(new_rows(phrase[hit], start[hit] - np.arange(len(hit))))
+        closes = np.append(opens[1:], len(hit)) - 1
         if len(opens):
-            yield batch_of(schema, key1[opens], key2[opens], start[opens], start[closes])
+            at = phrase[hit[opens]]
+            yield batch_of(schema, key1[at], key2[at], start[hit[opens]], start[hit[closes]])
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
@@ -163,7 +167,6 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     )
     place = F.struct(*KEY, "first", "last")
     dictionary = parsed.groupBy("trigger", "phrase").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("p"))
-    dictionary = saved_table(dictionary, "corpus-dictionary")
     # Dealt out again so that adaptive execution can split the places of a very frequent phrase.
     frequent = dictionary.where(F.col("n") > 1).select("trigger", "phrase").repartition(parts)
     whole = parsed.join(frequent, ["trigger", "phrase"]).select(*KEY, "first", "last")
@@ -177,12 +180,11 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         ).alias("phrase"),
     )
     listed = spelled.groupBy(*KEY).agg(F.collect_list("phrase").alias("phrases"))
-    windows = rows.join(listed, KEY).mapInArrow(
-        _spell_windows, f"trigger long, part long, window long, {KEY_SCHEMA}, start long, alone long"
+    spelled_out = rows.join(listed, KEY).mapInArrow(
+        _spell_phrases, f"trigger long, part long, parts long, {KEY_SCHEMA}, first long, alone long, phrase_text binary"
     )
-    order = ["trigger", "part", "window"]
-    ordered = windows.repartition(parts, "trigger", "part").sortWithinPartitions(*order)
-    partly = ordered.mapInArrow(_equal_windows, f"{KEY_SCHEMA}, first long, last long")
+    met = spelled_out.repartition(parts, "trigger", "part").sortWithinPartitions("trigger", "part")
+    partly = met.mapInArrow(_equal_windows, f"{KEY_SCHEMA}, first long, last long")
     return whole.unionByName(partly)
 
 

@@ -107,7 +107,7 @@ def _links(max_bits: int):
         for (cell, a, b, fp, home), _ in whole_runs(batches, 3):
             group = np.cumsum(new_rows(cell, a, b))
             parent = np.arange(len(fp))
-            at, step = parent[:-1], 1
+            at, step = np.flatnonzero(group[1:] == group[:-1]), 1
             while len(at):
                 to = at + step
                 near = (np.bitwise_count((fp[at] ^ fp[to]).view(np.uint64)) <= max_bits) & (home[at] | home[to])
