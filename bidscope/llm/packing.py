@@ -9,7 +9,7 @@ best previous cut within reach is kept by a monotone queue, so each possible
 cut costs constant time.
 
 The stream is planned in blocks of about a million tokens, each handing its
-last, unfinished sequences to the next one.  What is left at the end of a
+last, unfinished sequence to the next one.  What is left at the end of a
 partition is cut at powers of two, which need no padding.
 
 Words recur, so each worker encodes a word once and looks it up afterwards.
@@ -24,6 +24,7 @@ document has does not.
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections import deque
@@ -107,7 +108,9 @@ def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarr
 
 
 def best_windows(cuts: list[int], penalties: list[int], length: int) -> list[int]:
-    """The cuts, first and last included, with the least padding plus penalties.
+    """The cuts with the least padding plus penalties, from 0 to at most ``length`` before the end.
+
+    What follows the last cut is left open, so it counts as no padding.
 
     ``best[j] = penalty[j] + length - cut[j] + min(best[i] + cut[i])`` over the
     cuts ``i`` within ``length`` tokens before ``j``; the queue holds the
@@ -115,6 +118,8 @@ def best_windows(cuts: list[int], penalties: list[int], length: int) -> list[int
     """
     came = [0] * len(cuts)
     queue = deque([(0, 0, 0)])
+    open_from = cuts[-1] - length
+    best, last = (0, 0) if open_from <= 0 else (math.inf, 0)
     for j in range(1, len(cuts)):
         cut = cuts[j]
         while queue[0][1] < cut - length:
@@ -124,7 +129,9 @@ def best_windows(cuts: list[int], penalties: list[int], length: int) -> list[int
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, cut, j))
-    chosen, j = [cuts[-1]], len(cuts) - 1
+        if cut >= open_from and value - cut < best:
+            best, last = value - cut, j
+    chosen, j = [cuts[last]], last
     while j:
         j = came[j]
         chosen.append(cuts[j])
@@ -187,10 +194,10 @@ def _packed(definition: str, length: int, with_ids: bool):
             packed = np.append(packed, np.zeros(len(sizes), np.int64))
             if len(ids) >= BLOCK_TOKENS:
                 at, cost = possible_cuts(ids, np.cumsum(counts), encoder.ends_sentence)
-                yield emit(best_windows(at.tolist(), cost.tolist(), length)[1:-2])
+                yield emit(best_windows(at.tolist(), cost.tolist(), length)[1:])
         if len(ids):
             at, cost = possible_cuts(ids, np.cumsum(counts), encoder.ends_sentence)
-            cuts = best_windows(at.tolist(), cost.tolist(), length)[1:-2]
+            cuts = best_windows(at.tolist(), cost.tolist(), length)[1:]
             yield emit(cuts + _tail_cuts(cuts[-1] if cuts else 0, len(ids), length))
 
     return run

@@ -136,7 +136,7 @@ def test_packing_holds_every_token_once(docs, texts, none):
 
 def test_best_windows_are_the_cheapest():
     rng = random.Random(3)
-    for _ in range(40):
+    for _ in range(200):
         cuts = sorted({0, *rng.sample(range(1, 60), 12), 60})
         cuts = sorted({*cuts, *range(0, 61, 9)})
         cost = [0, *[rng.choice([0, 2, 5]) for _ in cuts[2:]], 0]
@@ -144,7 +144,7 @@ def test_best_windows_are_the_cheapest():
         for j in range(1, len(cuts)):
             best[j] = min(best[i] + 16 - cuts[j] + cuts[i] + cost[j] for i in range(j) if cuts[j] - cuts[i] <= 16)
         chosen = packing.best_windows(cuts, cost, 16)
-        assert sum(16 - b + a + cost[cuts.index(b)] for a, b in zip(chosen, chosen[1:])) == best[-1]
+        assert sum(16 - b + a + cost[cuts.index(b)] for a, b in zip(chosen, chosen[1:])) == min(b for b, c in zip(best, cuts) if c >= 60 - 16)
 
 
 @pytest.mark.parametrize("per_task", [1, 20_000])
