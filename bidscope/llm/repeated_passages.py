@@ -12,7 +12,7 @@ windows always lie in phrases with equal triggers.
   trigger with a different phrase are spelled out; their windows are put in
   order, and equal neighbours are repeats.
 
-Most text needs no more than its parse, some 8 bytes in 150.  A trigger shared
+Most text needs no more than its parse, some 40 bytes in 180.  A trigger shared
 by very many phrases is split into parts by the windows' hashes.
 
 The dictionary's windows are ordered by hash, not alphabetically: only their
@@ -38,7 +38,7 @@ from bidscope.llm.corpus import (
 )
 
 PASSAGE = 400
-ANCHOR = 100
+ANCHOR = 40
 # Window starts handled at once; longer texts are parsed in overlapping parts.
 CHUNK = 1 << 20
 # Distinct phrases of one trigger that a task compares.
@@ -160,10 +160,11 @@ def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """``(key1, key2, first, last)``: ranges of byte positions where a repeated 400-byte string starts."""
-    rows = with_key(docs, "text")
+    # The same columns as where the spans are cut out, so that Spark moves the texts once for both.
+    rows = with_key(docs, "doc_id", "text")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parsed = saved_table(
-        rows.mapInArrow(_parse_documents, f"trigger long, phrase long, {KEY_SCHEMA}, first long, last long"), "corpus-parse"
+        with_key(docs, "text").mapInArrow(_parse_documents, f"trigger long, phrase long, {KEY_SCHEMA}, first long, last long"), "corpus-parse"
     )
     place = F.struct(*KEY, "first", "last")
     dictionary = parsed.groupBy("trigger", "phrase").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("p"))
