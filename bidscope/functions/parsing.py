@@ -37,15 +37,19 @@ def jvm_trim(col: Column) -> Column:
     return F.btrim(col, F.lit(JVM_TRIM_CHARS))
 
 
+def int_or_null(col: Column) -> Column:
+    """Parse text as a 32-bit integer; unparsable text, null and overflow give null."""
+    digits = F.translate(col, _FULL_WIDTH_DIGITS, _ASCII_DIGITS)
+    return F.when(digits.rlike(_INT_PATTERN), digits.try_cast("int"))
+
+
 def lenient_int(col: Column) -> Column:
     """Parse text as a 32-bit integer; unparsable text, null and overflow give 0."""
-    digits = F.translate(col, _FULL_WIDTH_DIGITS, _ASCII_DIGITS)
-    parsed = F.when(digits.rlike(_INT_PATTERN), digits.try_cast("int"))
-    return F.coalesce(parsed, F.lit(0))
+    return F.coalesce(int_or_null(col), F.lit(0))
 
 
-def lenient_double(col: Column) -> Column:
-    """Parse text as a double the way the JVM does; anything else gives 0.0.
+def double_or_null(col: Column) -> Column:
+    """Parse text as a double the way the JVM does; anything else gives null.
 
     Blanks up to U+0020 are trimmed, a trailing type suffix is allowed and the
     only non-finite spellings are ``NaN`` and ``Infinity`` (with a sign).
@@ -53,12 +57,16 @@ def lenient_double(col: Column) -> Column:
     return _parsed_double(col, _DOUBLE_PATTERN)
 
 
+def lenient_double(col: Column) -> Column:
+    """Like :func:`double_or_null`, with 0.0 for null."""
+    return F.coalesce(double_or_null(col), F.lit(0.0))
+
+
 def coordinate(col: Column) -> Column:
     """Parse text as a decimal coordinate; hexadecimal and any other text give 0.0."""
-    return _parsed_double(col, _COORDINATE_PATTERN)
+    return F.coalesce(_parsed_double(col, _COORDINATE_PATTERN), F.lit(0.0))
 
 
 def _parsed_double(col: Column, pattern: str) -> Column:
     text = jvm_trim(col)
-    parsed = F.when(text.rlike(pattern), text.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0))
+    return F.when(text.rlike(pattern), text.try_cast("double"))

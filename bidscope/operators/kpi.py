@@ -90,39 +90,47 @@ def event_kpi_flags(log: DataFrame, rules: str = "report", compat: bool = False)
     return log.select("sessionid", *[c.alias(n) for n, c in flags.items()])
 
 
+# Prices below this are summed as exact decimals; 100 billion of them fit one total.
+EXACT_BELOW = 1e9
+
+
+def money_total(amount: Column) -> Column:
+    """Total of amounts in thousandths, in currency units.
+
+    Decimal sums do not depend on the order of the rows.  Larger amounts, NaN
+    and infinities are summed as doubles beside them.
+    """
+    exact = F.sum(F.when(F.abs(amount) < EXACT_BELOW, amount.try_cast("decimal(38,18)")))
+    other = F.sum(F.when(F.abs(amount) >= EXACT_BELOW, amount))
+    zero = F.lit(0.0)
+    return F.coalesce((exact / 1000).cast("double"), zero) + F.coalesce(other / 1000.0, zero)
+
+
 def kpi_aggregates(rules: str = "report") -> list[Column]:
-    """Aggregate expressions over flagged rows, in the report's column order."""
-    sums = {name: F.sum(name).alias(name) for name in FLAG_COLUMNS}
+    """Aggregate expressions over flagged rows."""
+    spend, cost = F.col("spend_amount"), F.col("cost_amount")
     if rules == "strict":
-        return [sums[n] for n in STRICT_REPORT_COLUMNS[:7]] + [
-            F.sum("spend_amount").alias("spend"),
-            F.sum("cost_amount").alias("cost"),
-        ]
-    return [sums[n] for n in FLAG_COLUMNS] + [
-        F.sum("spend_amount").alias("_spend_raw"),
-        F.sum("cost_amount").alias("_cost_raw"),
+        # The flagged amounts are already divided and no longer exact.
+        won = F.col("wins") == 1
+        spend, cost = F.when(won, F.col("winprice")), F.when(won, F.col("adpayment"))
+    return [
+        *[F.sum(name).alias(name) for name in FLAG_COLUMNS],
+        money_total(spend).alias("spend"),
+        money_total(cost).alias("cost"),
     ]
 
 
-# Decimal places kept in money totals.  Prices carry a few decimals, so
-# rounding the summed doubles here restores the exact decimal total and
-# makes it independent of the order in which partitions were summed.
-MONEY_DECIMALS = 9
-
-
 def finish_report(agg: DataFrame, dims: Sequence[str], rules: str = "report") -> DataFrame:
-    """Order the report columns and derive rates and currency units."""
+    """Order the report columns and derive the rates."""
     if rules == "strict":
-        money = {c: F.round(F.col(c), MONEY_DECIMALS) for c in ("spend", "cost")}
-        return agg.withColumns(money).select(*dims, *STRICT_REPORT_COLUMNS)
+        return agg.select(*dims, *STRICT_REPORT_COLUMNS)
     return agg.select(
         *dims,
         "requests", "valid_requests", "ad_requests", "bids", "wins",
         F.try_divide(F.col("wins").cast("double"), F.col("bids")).alias("win_rate"),
         "impressions", "clicks",
         F.try_divide(F.col("clicks").cast("double"), F.col("impressions")).alias("click_rate"),
-        F.round(F.col("_spend_raw") / 1000.0, MONEY_DECIMALS).alias("spend"),
-        F.round(F.col("_cost_raw") / 1000.0, MONEY_DECIMALS).alias("cost"),
+        "spend", "cost",
     )
 
 

@@ -93,14 +93,12 @@ def tag_reach(profiles: DataFrame) -> DataFrame:
     )
 
 
-def tag_reach_approx(tag_rows: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def tag_reach_approx(tag_rows: DataFrame, log2_size: int = 13) -> DataFrame:
     """Estimated distinct identified users per tag in one pass over tagged events.
 
-    HyperLogLog sketches are combined map-side, so no ``(user, tag)`` pairs are
-    shuffled.  ``relative_sd`` of 0.01 keeps estimates well within 5%.
+    Sketches are combined map-side, so no ``(user, tag)`` pairs are shuffled.
+    They start small and grow to ``2 ** log2_size`` buckets, so rare tags stay
+    cheap; 13 keeps estimates well within 5%.
     """
-    return tag_rows.groupBy("tag").agg(
-        F.approx_count_distinct(
-            F.when(F.col("user_key") != NO_USER, F.col("user_key")), relative_sd
-        ).alias("users")
-    )
+    users = F.when(F.col("user_key") != NO_USER, F.col("user_key"))
+    return tag_rows.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg(users, log2_size)).alias("users"))

@@ -46,7 +46,12 @@ def _anchor_weights(t: TagInputs) -> tuple[DataFrame, DataFrame]:
 
 def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag weights per merged user, member IDs listed at weight 0."""
-    weights, log = _anchor_weights(TagInputs(spark, base_dir))
+    return merged_profiles(TagInputs(spark, base_dir))
+
+
+def merged_profiles(inputs: TagInputs) -> DataFrame:
+    """Tag weights per merged user of the given log."""
+    weights, log = _anchor_weights(inputs)
     components = identity.identity_components(log)
     members = components.select("id", "user_key", F.col("id").alias("key"))
     return identity.component_profiles(weights, members)

@@ -107,16 +107,19 @@ def kpi_by_app_compat(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kpi_all_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All six KPI reports from one scan of the log, as one long table.
+    """All six KPI reports from one scan of the log, as one long table."""
+    return all_dimensions(_log(spark, base_dir), load_app_dict_tab(read_table(spark, base_dir, "app_dict_lines")))
+
+
+def all_dimensions(log: DataFrame, app_dict: DataFrame) -> DataFrame:
+    """All six KPI reports of a log as one long table.
 
     Each flagged event is expanded into one row per dimension and the six
     reports are one aggregation keyed by ``(dimension, name, city)``; partial
     aggregation happens before the shuffle, so the expansion costs no shuffle
     volume.
     """
-    app_dict = load_app_dict_tab(read_table(spark, base_dir, "app_dict_lines"))
-    log = with_resolved_app(_log(spark, base_dir), app_dict, "_app")
-    flagged = kpi.with_kpi_flags(log)
+    flagged = kpi.with_kpi_flags(with_resolved_app(log, app_dict, "_app"))
     no_city = F.lit(None).cast("string")
 
     def dim(label: str, name, city=no_city):

@@ -25,10 +25,18 @@ FILLED_LOG_ROWS = "(SELECT row_number() OVER () AS rid, " + ", ".join(
 _JAVA_DOUBLE_RE = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)$"
 
 
+def _trimmed(col: str) -> str:
+    return f"regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def is_double_sql(col: str) -> str:
+    return f"regexp_matches({_trimmed(col)}, '{_JAVA_DOUBLE_RE}')"
+
+
 def lenient_double_sql(col: str) -> str:
-    trimmed = f"regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    trimmed = _trimmed(col)
     return (
-        f"(CASE WHEN regexp_matches({trimmed}, '{_JAVA_DOUBLE_RE}') "
+        f"(CASE WHEN {is_double_sql(col)} "
         f"THEN coalesce(TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE), 0.0) ELSE 0.0 END)"
     )
 

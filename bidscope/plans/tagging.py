@@ -22,15 +22,18 @@ from bidscope.sources.tables import read_table, table_path
 
 
 class TagInputs:
-    """The log and the side tables every tagging job reads."""
+    """The log (that of the folder unless given) and the side tables every tagging job reads."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.log = read_adlog(spark, table_path(base_dir, "adlog"))
+    def __init__(self, spark: SparkSession, base_dir: str, log: DataFrame | None = None):
+        self.log = log or read_adlog(spark, table_path(base_dir, "adlog"))
         self.app_dict = load_app_dict_whitespace(read_table(spark, base_dir, "app_dict_lines"))
         self.stopwords = load_stopwords(read_table(spark, base_dir, "stopword_lines"))
         self.geo_cells = read_table(spark, base_dir, "geo_cells")
         self.cache = geo.cache_table(self.geo_cells)
 
+    def device_profiles(self) -> DataFrame:
+        return profiles.device_profiles(self.log, self.app_dict, self.stopwords, self.cache)
+
 
 def _family(spark: SparkSession, base_dir: str, family) -> DataFrame:
     log = read_adlog(spark, table_path(base_dir, "adlog"))
@@ -129,8 +132,7 @@ def event_cell_districts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag weights per primary device user."""
-    t = TagInputs(spark, base_dir)
-    return profiles.device_profiles(t.log, t.app_dict, t.stopwords, t.cache)
+    return TagInputs(spark, base_dir).device_profiles()
 
 
 def profile_text_pack(spark: SparkSession, base_dir: str) -> DataFrame:

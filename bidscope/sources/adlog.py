@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidscope.functions.parsing import lenient_double, lenient_int
+from bidscope.functions.parsing import double_or_null, int_or_null, lenient_double, lenient_int
 
 # The 85 fields of an ad event, in file order, with their types
 # (s = string, i = 32-bit int, d = double).
@@ -107,3 +107,43 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line", on_short: str = "f
 def short_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines that ingest cannot type because they hold fewer than 85 fields."""
     return lines.where(F.size(F.split(F.col(line_col), ",", -1)) < len(ADLOG_FIELDS))
+
+
+FIELD_STATES = ("filled", "empty", "unreadable", "missing")
+
+
+def field_audit(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per log field: how many raw values are filled, empty, unreadable or missing.
+
+    Unreadable values are texts of number fields that ingest turns into 0;
+    ``top_unreadable`` is the most frequent one, the smallest on a tie.  Lines
+    too short to type count too.  All 85 fields are listed, also for no lines.
+    """
+    places = F.sequence(F.lit(0), F.lit(len(ADLOG_FIELDS) - 1))
+    parts = lines.select(F.split(F.col(line_col), ",", -1).alias("parts"))
+    values = parts.select(F.posexplode(F.transform(places, lambda i: F.get("parts", i))).alias("place", "value"))
+    code, value = F.get(F.array(*[F.lit(c) for _, c in ADLOG_FIELDS]), F.col("place")), F.col("value")
+    readable = (code == "s") | ((code == "i") & int_or_null(value).isNotNull()) | (
+        (code == "d") & double_or_null(value).isNotNull()
+    )
+    state = (
+        F.when(value.isNull(), "missing").when(value == "", "empty").when(readable, "filled").otherwise("unreadable")
+    )
+    unreadable = F.col("state") == "unreadable"
+    counts = (
+        values.withColumn("state", state)
+        .groupBy("place", "state", F.when(unreadable, value).alias("bad"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("place")
+        .agg(
+            *[F.sum(F.when(F.col("state") == s, F.col("n"))).alias(s) for s in FIELD_STATES],
+            F.min(F.when(unreadable, F.struct(-F.col("n"), "bad")))["bad"].alias("top_unreadable"),
+        )
+    )
+    fields = lines.sparkSession.createDataFrame(
+        [(i, name) for i, (name, _) in enumerate(ADLOG_FIELDS)], "place int, field string"
+    )
+    return fields.join(counts, "place", "left").select(
+        (F.col("place") + 1).alias("position"), "field",
+        *[F.coalesce(s, F.lit(0)).cast("long").alias(s) for s in FIELD_STATES], "top_unreadable",
+    )

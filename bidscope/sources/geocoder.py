@@ -3,9 +3,9 @@
 Only a few paths of a reply matter: ``status``, the business areas of
 ``regeocode.addressComponent`` and the points of interest ``regeocode.pois``.
 Field values are read as text: a JSON string unquoted, any other value in
-compact JSON form (so an empty array reads ``"[]"``).  Array elements are
-first read as text and then parsed one by one, so a single odd element (an
-``[]`` among objects) never voids the whole array.
+compact JSON form (so an empty array reads ``"[]"``).  Elements of an array
+are judged one by one, so a single odd element (an ``[]`` among objects) never
+voids the whole array.
 """
 
 from __future__ import annotations
@@ -13,12 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The paths of a reply that the jobs read; arrays are kept as element texts.
-REPLY_SCHEMA = (
-    "status string, regeocode struct<addressComponent: struct<businessAreas: array<string>>, "
-    "pois: array<string>>"
-)
-POI_SCHEMA = "businessarea string, type string"
+_AREAS = "$.regeocode.addressComponent.businessAreas"
+_POIS = "$.regeocode.pois"
 
 
 def read_reply_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,14 +26,31 @@ def read_reply_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("body"))
 
 
-def _is_object(element: Column) -> Column:
-    return element.startswith("{")
+def _single_document(body: Column) -> Column:
+    """The JSON value of a body that holds exactly one, else null.
+
+    The parser stops after the first value of a text.  Read as the first of a
+    list of two, a value with anything behind it no longer parses, or no longer
+    has the closing mark as its only neighbour.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    closed = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(closed, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def _is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+
+def _text(value: Column, field: str) -> Column:
+    return F.try_variant_get(value, f"$.{field}", "string")
 
 
 def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
     """Add parsed reply columns.
 
-    * ``valid``: the body is well-formed JSON
+    * ``valid``: the body is one well-formed JSON document and nothing else;
+      an object that repeats a key is not well-formed
     * ``status``: the status value as text (``1`` and ``"1"`` both give ``"1"``)
     * ``usable``: valid with status 1
     * ``has_regeocode``: the ``regeocode`` object is present
@@ -48,31 +61,25 @@ def parse_replies(replies: DataFrame, body_col: str = "body") -> DataFrame:
 
     Invalid bodies get null for all but ``valid`` and ``usable``.
     """
-    body = F.col(body_col)
-    # Each parse is its own column, so later expressions reuse it instead of
-    # parsing the body again.
-    checked = replies.withColumn("valid", F.get_json_object(body, "$").isNotNull())
-    parsed = checked.withColumn("_reply", F.when(F.col("valid"), F.from_json(body, REPLY_SCHEMA)))
+    # The parsed body is its own column, so later expressions reuse it instead
+    # of parsing the body again.
+    parsed = replies.withColumn("_reply", _single_document(F.col(body_col)))
     reply = F.col("_reply")
-    area_elems = reply["regeocode"]["addressComponent"]["businessAreas"]
-    areas = F.filter(
-        F.transform(
-            F.filter(area_elems, lambda e: _is_object(e)),
-            lambda e: F.get_json_object(e, "$.name"),
-        ),
-        lambda n: n.isNotNull(),
+    names = F.transform(
+        F.filter(F.try_variant_get(reply, _AREAS, "array<variant>"), _is_object), lambda e: _text(e, "name")
     )
     pois = F.transform(
-        F.filter(reply["regeocode"]["pois"], lambda e: _is_object(e)),
-        lambda e: F.from_json(e, POI_SCHEMA),
+        F.filter(F.try_variant_get(reply, _POIS, "array<variant>"), _is_object),
+        lambda e: F.struct(_text(e, "businessarea").alias("businessarea"), _text(e, "type").alias("type")),
     )
-    status = reply["status"]
+    status = _text(reply, "status")
     return parsed.withColumns(
         {
+            "valid": reply.isNotNull(),
             "status": status,
-            "usable": F.col("valid") & F.coalesce(status == "1", F.lit(False)),
-            "has_regeocode": F.col("valid") & reply["regeocode"].isNotNull(),
-            "areas": areas,
+            "usable": F.coalesce(status == "1", F.lit(False)),
+            "has_regeocode": F.try_variant_get(reply, "$.regeocode", "map<string,variant>").isNotNull(),
+            "areas": F.filter(names, lambda n: n.isNotNull()),
             "pois": pois,
         }
     ).drop("_reply")

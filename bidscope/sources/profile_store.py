@@ -7,9 +7,9 @@ merged-user profiles live side by side under their kinds.
 Loading a day is an upsert: the new profiles replace the stored profiles of
 the same users for that kind and day, and every other row (other users,
 days and kinds) stays.  Only the one ``(kind, day)`` partition is read and
-rewritten, through dynamic partition overwrite.  The merged partition is
-checkpointed to the shared checkpoint folder before the overwrite, so the
-write never reads the files it replaces.  Plain Parquet has no transactions:
+rewritten, through dynamic partition overwrite.  Its rows are checkpointed to
+the shared checkpoint folder before the overwrite, so the write never reads
+the files it replaces.  Plain Parquet has no transactions:
 run one writer per store at a time.
 """
 
@@ -72,12 +72,11 @@ def upsert_profiles(
     day are replaced; all other rows are kept.
     """
     create_store(spark, path)
-    new = profiles.select(
-        "user_key", "tags", F.lit(key_kind).alias("key_kind"), F.lit(day).alias("day")
+    new = materialise(
+        profiles.select("user_key", "tags", F.lit(key_kind).alias("key_kind"), F.lit(day).alias("day"))
     )
     old = read_store(spark, path).where(
         (F.col("key_kind") == key_kind) & (F.col("day") == day)
     )
     kept = old.join(new.select("user_key"), "user_key", "left_anti")
-    merged = materialise(kept.select(*new.columns).unionByName(new))
-    _write(merged, path)
+    _write(materialise(kept.select(*new.columns)).unionByName(new), path)
