@@ -48,6 +48,8 @@ INNER_STEP = 32
 BLOCK_TOKENS = 1 << 20
 # Words remembered by a worker; beyond them it starts afresh.
 MAX_WORDS = 1 << 19
+# Words encoded in one call.
+WORDS_PER_CALL = 256
 
 
 class WordEncoder:
@@ -61,6 +63,9 @@ class WordEncoder:
         ends = [i for t, i in self.tokenizer.get_vocab().items() if set(t.removesuffix("</w>")) & set(".!?。！？") and not any(c.isalnum() for c in t.removesuffix("</w>"))]
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_sentence[ends] = True
+        # A special token always splits the text, so words on both sides of it are encoded as if alone.
+        self.divider_id, divider = max(self.tokenizer.get_added_tokens_decoder().items())
+        self.divider = divider.content.encode()
         self._forget()
 
     def _forget(self) -> None:
@@ -68,12 +73,29 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words and the number of ids of each."""
+        groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+        joined = [self.divider.join([*group, b""]).decode() for group in groups]
+        ids, sizes = [], []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+            now = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(now == self.divider_id)
+            if len(ends) == len(group):
+                ids.append(np.delete(now, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                # A word holds the divider's own text.
+                alone = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in group], add_special_tokens=False)]
+                ids.append(np.array([i for x in alone for i in x], np.uint32))
+                sizes.append(np.array([len(x) for x in alone]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        ends = np.cumsum([len(x) for x in found]) + len(self.ids)
+        ids, sizes = self._encoded(words)
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.append(self.starts, ends)
-        self.ids = np.append(self.ids, np.array([i for x in found for i in x], np.uint32))
+        self.starts = np.append(self.starts, np.cumsum(sizes) + len(self.ids))
+        self.ids = np.append(self.ids, ids)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by the end token, and the number of ids of each text."""
@@ -83,7 +105,7 @@ class WordEncoder:
         if len(self.known) + len(distinct) > MAX_WORDS:
             self._forget()
         if missing := [w for w in distinct if w not in self.known]:
-            self._learn(sorted(missing))
+            self._learn(missing)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sizes = self.starts[at + 1] - self.starts[at]
         before = np.concatenate([[0], np.cumsum(sizes)])

@@ -246,3 +246,13 @@ def test_exceptions_and_folding():
     assert toxicity.evidence("put it in the trash can", found) == 0
     assert toxicity.evidence("you 1d10t", found) == pytest.approx(6, rel=0.01)
     assert toxicity.evidence("Іdіоt and trash", found) == pytest.approx(11, rel=0.01)
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    with open(packing.tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    # Made-up texts; two words hold the special token that divides words.
+    texts = ["One two, two (three)!", "a<|endoftext|>b c", "<|endoftext|>", "", " \n "]
+    ids, counts = encoder.encode([t.encode() for t in texts])
+    whole = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN] for t in texts]
+    assert ids.tolist() == [i for x in whole for i in x] and counts.tolist() == [len(x) for x in whole]
