@@ -63,7 +63,7 @@ def _judge_runs(min_docs: int, keep_first: bool):
     schema = pa.schema([("hash1", pa.int64()), ("hash2", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("line", pa.int32()), ("docs", pa.int64()), ("state", pa.int32())])
 
     def judged(columns: list[np.ndarray], opens: bool, closes: bool) -> pa.RecordBatch:
-        h1, h2, k1, k2, _ = columns
+        h1, h2, k1, k2, line = columns
         starts = np.flatnonzero(new_rows(h1, h2))
         docs = np.add.reduceat(new_rows(h1, h2, k1, k2).astype(np.int64), starts)
         sizes = np.diff(np.append(starts, len(h1)))
@@ -77,7 +77,9 @@ def _judge_runs(min_docs: int, keep_first: bool):
         state[first & row_shared] = _FIRST
         out = row_shared | (row_docs >= min_docs)
         if keep_first:
-            out &= ~first | row_shared
+            # Repeated rows share key and line with the first occurrence, and so its verdict.
+            repeats = np.logical_and.reduce([c == np.repeat(c[starts], sizes) for c in (k1, k2, line)])
+            out &= ~repeats | (first & row_shared)
         return batch_of(schema, *[c[out] for c in columns], row_docs[out], state[out])
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +97,7 @@ def duplicate_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS, keep_firs
     A line is compared after stripping ASCII white space at both ends and
     lower-casing A-Z.  It is dropped everywhere when at least ``min_docs``
     documents hold it; with ``keep_first`` its first occurrence in key order
-    stays.
+    stays, in every row equal to that document.
     """
     lines = materialise(with_key(docs, "text").mapInArrow(_line_hashes, _LINES))
     order = ["hash1", "hash2", *KEY]
@@ -152,12 +154,12 @@ def kept_lines(text: bytes, keep: bytes | None) -> tuple[bytes, int, int]:
     return b"\n".join(stay), len(lines), len(lines) - len(stay)
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS, keep_first: bool = False) -> DataFrame:
     """The documents without their common lines: same columns, ``n_chars`` counted anew.
 
-    Texts that lose nothing are unchanged, nulls included.
+    With ``keep_first`` the first occurrence of each common line stays.  Texts that lose nothing are unchanged, nulls included.
     """
-    rows = with_whole_row(docs).join(keep_bitmaps(docs, min_docs), KEY, "left")
+    rows = with_whole_row(docs).join(keep_bitmaps(docs, min_docs, keep_first), KEY, "left")
 
     @F.udf("string", useArrow=True)
     def shortened(text, keep):

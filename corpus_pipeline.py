@@ -21,8 +21,8 @@ def without_toxic_texts(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop lines found in ten or more documents."""
-    return line_dedup.drop_common_lines(docs)
+    """Keep only the first occurrence of lines found in ten or more documents, so that one copy of a popular text stays whole."""
+    return line_dedup.drop_common_lines(docs, keep_first=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from bidscope.llm import (
     decontamination, line_dedup, packing, pitman_yor, quality_neighbours, quality_rules, repeated_passages, simhash,
     token_counts, toxicity,
@@ -75,6 +76,24 @@ def test_first_occurrence_can_stay(docs, spark):
     assert line_dedup.duplicate_lines(docs, min_docs=10).count() - dropped == 2
 
 
+@pytest.mark.parametrize("parts", ["1", "8"])
+def test_one_copy_of_a_popular_text_stays_whole(spark, parts):
+    rng = random.Random(13)
+    popular = ["\n".join(_sentence(rng, 30) for _ in range(5)) for _ in range(3)]
+    # Every row comes twice, so the first occurrences do as well.
+    rows = [(100 * k + i, text) for k, text in enumerate(popular) for i in range(12)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        lines = corpus_pipeline.without_common_lines(spark, docs, "").cache()
+        assert Counter(r.text for r in lines.collect() if r.text) == {text: 2 for text in popular}
+        left = corpus_pipeline.without_near_duplicates(spark, lines, "").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(r.text for r in left if r.text) == sorted(popular)
+
+
 def test_fingerprints_and_components(docs, texts, none):
     def fingerprint(text):
         words = WORD.findall(_lower(text or ""))
