@@ -5,20 +5,27 @@ six of eight or nine neighbouring words and ignore the others; equal hashes of
 the picked words in a document and a benchmark item give a candidate alignment.
 The two masks together meet every 13-word overlap with up to two substituted
 words.  Each alignment is then checked word by word: an item has leaked where
-at least 11 of 13 consecutive words agree (all but one in seven for shorter
-items).
+at least 11 of 13 consecutive words agree.  Shorter items must agree as a whole,
+with one other word from seven words on.
+
+Items of fewer than ten words have masks of their own, which documents are
+only searched for when the benchmark holds such items: the whole item below
+seven words, else three masks that each leave out another third.
 
 Everything runs on built-in functions.  The benchmark's hashes are broadcast
 while its text is below ``BROADCAST_BYTES``; a larger benchmark is joined by
 shuffling.
 
-Defined cases: null and empty texts, and texts of fewer words than a mask spans
-(eight), neither leak nor match; repeated documents and items each count; null
-IDs are carried along; empty tables give no leaks.
+Defined cases: null texts and texts without words neither leak nor match; an
+item of one word leaks wherever that word stands; repeated documents and items
+each count; null IDs are carried along; empty tables give no leaks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +34,8 @@ from bidscope.sources.tables import read_table
 
 # Word offsets that each mask compares.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+# Items of fewer words have masks of their own.
+SHORT = 10
 # Words of an overlap, and how many of them must agree.
 WINDOW, AGREEING = 13, 11
 BROADCAST_BYTES = 64 << 20
@@ -37,18 +46,28 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for items of ``size`` words; one of them avoids any word that may differ."""
+    if size * AGREEING > (size - 1) * WINDOW:
+        return [tuple(range(size))]
+    thirds = [[i for i in range(size) if 3 * i // size != left_out] for left_out in range(3)]
+    return [tuple(i - third[0] for i in third) for third in thirds]
+
+
 def _masked_hashes(words: Column, mask: tuple[int, ...]) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - 1 - mask[-1])
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + o) for o in mask], F.lit(mask[-1])))
+    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + o) for o in mask], F.lit(sum(1 << o for o in mask))))
     return F.when(F.size(words) > mask[-1], hashes).otherwise(F.array().cast("array<bigint>"))
 
 
-def seed_hashes(rows: DataFrame, *keep: str) -> DataFrame:
+def seed_hashes(rows: DataFrame, masks: Sequence[tuple[int, ...]], *keep: str) -> DataFrame:
     """``(keep..., hash, start)`` for every mask at every place of ``words``."""
-    first, second = (_masked_hashes(F.col("words"), m) for m in MASKS)
-    n_first = F.greatest(F.size("words") - MASKS[0][-1], F.lit(0)).alias("n_first")
-    placed = rows.select(*keep, n_first, F.posexplode(F.concat(first, second)).alias("at", "hash"))
-    start = F.when(F.col("at") < F.col("n_first"), F.col("at")).otherwise(F.col("at") - F.col("n_first"))
+    hashes = F.concat(*[_masked_hashes(F.col("words"), m) for m in masks])
+    placed = rows.select(*keep, F.size("words").alias("n_words"), F.posexplode(hashes).alias("at", "hash"))
+    start, before = F.col("at"), F.lit(0)
+    for mask in masks[:-1]:
+        before = before + F.greatest(F.col("n_words") - mask[-1], F.lit(0))
+        start = F.when(F.col("at") < before, start).otherwise(F.col("at") - before)
     return placed.select(*keep, "hash", start.alias("start"))
 
 
@@ -74,9 +93,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", plain_words(F.col("text")).alias("item_words"))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", "item_words"))
-    seeds = seed_hashes(items.withColumnRenamed("item_words", "words"), "item").withColumnRenamed("start", "item_start")
+    size = F.size("item_words")
+    sizes = [r.size for r in items.where(size.between(1, SHORT - 1)).select(size.alias("size")).distinct().collect()]
+    masks = {n: short_masks(n) for n in sorted(sizes)}
+    spelled = items.withColumn("words", F.col("item_words"))
+    seeds = reduce(
+        DataFrame.unionByName,
+        [seed_hashes(spelled.where(size == n), m, "item") for n, m in masks.items()],
+        seed_hashes(spelled.where(size >= SHORT), MASKS, "item"),
+    ).withColumnRenamed("start", "item_start")
+    searched = list(dict.fromkeys([*MASKS, *[m for short in masks.values() for m in short]]))
     words = with_key(docs, "doc_id", "text").select(*KEY, "doc_id", plain_words(F.col("text")).alias("words"))
-    met = seed_hashes(words, *KEY).join(_small(benchmark, seeds), "hash")
+    met = seed_hashes(words, searched, *KEY).join(_small(benchmark, seeds), "hash")
     shifts = met.select(*KEY, "item", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
     aligned = shifts.join(_small(benchmark, items), "item").groupBy(*KEY).agg(
         F.collect_list(F.struct("item_id", "shift", "item_words")).alias("hits")

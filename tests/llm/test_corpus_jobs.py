@@ -210,6 +210,24 @@ def test_leaks_survive_two_substitutions(spark, docs, texts, none):
     assert decontamination.drop_leaked(docs, bench.where("false")).count() == len(texts)
 
 
+def test_short_items_leak(spark):
+    """Made-up items of 1 to 12 words, each in texts of its own: verbatim, with one other word anywhere, and cut at an end."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    rows, expected = [], set()
+    for n, words in items.items():
+        changed = [[*words[:i], "other", *words[i + 1 :]] for i in range(n)]
+        for k, text in enumerate([words, *changed, words[1:], words[:-1]]):
+            for inside in (0, 1):
+                rows.append((1000 * n + 2 * k + inside, " ".join(["so", *text, "it", "is"] if inside else text)))
+                if k == 0 or n >= 7:
+                    expected.add((rows[-1][0], n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    leaks = decontamination.benchmark_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == expected
+    assert {r.start_word for r in leaks if r.doc_id % 1000 == 1} == {1}
+
+
 def test_sections_sum_to_the_document(docs, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS_FILE)
     totals = []
