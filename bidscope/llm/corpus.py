@@ -49,6 +49,15 @@ def with_whole_row(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_new_text(rows: DataFrame, hit: Column, docs: DataFrame) -> DataFrame:
+    """The documents in ``row``, with the columns of ``docs``: where ``hit``, ``text`` replaces theirs and ``n_chars`` is counted anew."""
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return rows.select(*[
+        F.when(hit, new[c]).otherwise(F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) if c in new else F.col("row")[c].alias(c)
+        for c in docs.columns
+    ])
+
+
 def saved_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and written as compressed Parquet in the shared folder."""
     path = scratch_path(df.sparkSession, name)

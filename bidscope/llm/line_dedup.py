@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from bidscope.llm.corpus import (
     KEY, KEY_SCHEMA, batch_of, new_rows, read_documents, slices, texts_as_bytes, whole_runs,
-    with_key, with_whole_row,
+    with_key, with_new_text, with_whole_row,
 )
 from bidscope.session import materialise
 
@@ -166,12 +166,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = DEFAULT_MIN_DOCS, keep_fi
         return text if keep is None else kept_lines((text or "").encode(), keep)[0].decode()
 
     hit = F.col("keep").isNotNull()
-    changed = rows.withColumn("text", F.when(hit, shortened("row.text", "keep")).otherwise(F.col("row.text")))
-    counted = F.when(hit, F.length("text")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
-    new = {"text": F.col("text"), "n_chars": counted}
-    return changed.select(*[
-        new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns
-    ])
+    changed = rows.withColumn("text", F.when(hit, shortened("row.text", "keep")))
+    return with_new_text(changed, hit, docs)
 
 
 def line_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -195,6 +195,23 @@ def test_rules_measures(docs, texts, none):
     assert quality_rules.judge_documents(none).count() == 0
 
 
+def test_kept_documents_lose_boilerplate(spark):
+    """Made-up pages of one host with two lines in common, and the same lines on a host with few pages."""
+    rng = random.Random(17)
+    own = {i: [_sentence(rng, 40), "", _sentence(rng, 40)] for i in range(30)}
+    page = lambda i: "\n".join(["Home | About", *own[i][:2], " HOME | about", own[i][2], "", "All rights reserved"])
+    rows = [(i, page(i), "a" if i < 25 else None, 0) for i in own]
+    rows += [rows[0], (99, "Home | About\nAll rights reserved", "a", 0), (98, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    cleaned = quality_rules.clean_documents(docs)
+    assert cleaned.schema.simpleString() == docs.schema.simpleString()
+    expected = [(i, "\n".join([*own[i], ""]), "a") if i < 25 else (i, page(i), None) for i in [0, *own]]
+    got = sorted(cleaned.collect(), key=lambda r: r.doc_id)
+    assert [(r.doc_id, r.text, r.source) for r in got] == expected
+    assert all(r.n_chars == (len(r.text) if r.source else 0) for r in got)
+    assert Counter(r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()) == Counter(r.doc_id for r in got)
+
+
 def test_leaks_survive_two_substitutions(spark, docs, texts, none):
     rng = random.Random(5)
     item = _sentence(rng, 14).rstrip(".").split()
