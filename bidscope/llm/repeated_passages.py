@@ -25,7 +25,6 @@ repeats within one text count; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,28 +199,36 @@ def removed_spans(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(s) for s in spans]
 
 
-def remaining_bytes(docs: DataFrame) -> DataFrame:
-    """Per document: bytes, bytes and spans removed, and SHA-256 of what remains."""
+def remaining_texts(docs: DataFrame) -> DataFrame:
+    """Per document: bytes, bytes and spans removed, and ``kept``, what remains.
+
+    ``kept`` is binary, because a passage may begin or end inside a character.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             data, ends = text_buffers(batch.column("text"))
             found = []
             for i, starts in enumerate(batch.column("starts").to_pylist()):
                 raw = data[ends[i] : ends[i + 1]]
                 spans = removed_spans([(s["first"], s["last"]) for s in starts or ()])
-                kept, at = hashlib.sha256(), 0
+                kept, at = [], 0
                 for a, b in [*spans, (len(raw), len(raw))]:
-                    kept.update(raw[at:a])
+                    kept.append(raw[at:a].tobytes())
                     at = b
-                found.append((len(raw), sum(b - a for a, b in spans), len(spans), kept.hexdigest()))
+                found.append((len(raw), sum(b - a for a, b in spans), len(spans), b"".join(kept)))
             columns = [pa.array(c) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     starts = repeated_starts(docs).groupBy(*KEY).agg(F.collect_set(F.struct("first", "last")).alias("starts"))
     rows = with_key(docs, "doc_id", "text").join(starts, KEY, "left").select("doc_id", "text", "starts")
-    return rows.mapInArrow(digest, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return rows.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def remaining_bytes(docs: DataFrame) -> DataFrame:
+    """Per document: bytes, bytes and spans removed, and SHA-256 of what remains."""
+    return remaining_texts(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def passage_digests(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -172,6 +172,7 @@ def test_repeated_passages(docs, texts, none, monkeypatch, per_task):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[i : i + 400] for t in raw.values() for i in range(len(t) - 399))
     got = {r.doc_id: r for r in repeated_passages.remaining_bytes(docs).collect()}
+    left = {r.doc_id: bytes(r.kept) for r in repeated_passages.remaining_texts(docs).collect()}
     for i, text in raw.items():
         gone = np.zeros(len(text), bool)
         for at in range(len(text) - 399):
@@ -179,6 +180,7 @@ def test_repeated_passages(docs, texts, none, monkeypatch, per_task):
                 gone[at : at + 400] = True
         kept = bytes(b for b, g in zip(text, gone) if not g)
         assert (got[i].n_bytes, got[i].n_removed) == (len(text), int(gone.sum()))
+        assert left[i] == kept
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
     assert repeated_passages.remaining_bytes(none).count() == 0
 
