@@ -12,9 +12,9 @@ The stream is planned in blocks of about a million tokens, each handing its
 last, unfinished sequence to the next one.  What is left at the end of a
 partition is cut at powers of two, which need no padding.
 
-Words recur, so each worker encodes a word once and looks it up afterwards.
-That gives the ids of the whole text as long as the tokenizer never joins
-characters across white space.
+Words recur, so each worker process encodes a word once and looks it up
+afterwards, in all tasks that it runs.  That gives the ids of the whole text as
+long as the tokenizer never joins characters across white space.
 
 Defined cases: a null or empty text still has its end token; repeated rows are
 packed each time; an empty table gives no pieces.  How documents meet in
@@ -29,6 +29,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +47,12 @@ SENTENCE_CUT, INNER_CUT = 2, 8
 # Within a sentence longer than this, every so many tokens is a possible cut.
 INNER_STEP = 32
 BLOCK_TOKENS = 1 << 20
-# Words remembered by a worker; beyond them it starts afresh.
-MAX_WORDS = 1 << 19
+# Words remembered by a worker; further ones are encoded whenever they occur.
+MAX_WORDS = 1 << 20
 # Words encoded in one call.
 WORDS_PER_CALL = 256
+# Punctuation that often follows a word.
+MARKS = b".,;:!?"
 
 
 class WordEncoder:
@@ -66,9 +69,9 @@ class WordEncoder:
         # A special token always splits the text, so words on both sides of it are encoded as if alone.
         self.divider_id, divider = max(self.tokenizer.get_added_tokens_decoder().items())
         self.divider = divider.content.encode()
-        self._forget()
-
-    def _forget(self) -> None:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("Az") == "az"
+        self.splits_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{m}")) == 2 for m in MARKS.decode())
         self.known: dict[bytes, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -91,30 +94,59 @@ class WordEncoder:
                 sizes.append(np.array([len(x) for x in alone]))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _learn(self, words: list[bytes]) -> None:
-        ids, sizes = self._encoded(words)
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """Strings whose ids make up those of the word: without capitals, and with a mark at its end apart."""
+        stem = word[:-1] if self.splits_marks and word[-1] in MARKS else word
+        if not stem.isalpha():
+            return (word,)
+        plain = stem.lower() if self.ignores_case else stem
+        return (plain,) if stem is word else (plain, word[-1:])
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.starts = np.append(self.starts, np.cumsum(sizes) + len(self.ids))
         self.ids = np.append(self.ids, ids)
 
+    def _learn(self, words: list[bytes]) -> None:
+        parts = {w: self._parts(w) for w in words}
+        if new := list({p for ps in parts.values() for p in ps} - self.known.keys()):
+            self._remember(new, *self._encoded(new))
+        if built := [w for w in words if w not in self.known]:
+            ids, before = self._looked_up([p for w in built for p in parts[w]])
+            self._remember(built, ids, np.diff(before[np.cumsum([0, *[len(parts[w]) for w in built]])]))
+
+    def _trim(self) -> None:
+        """Forget the latest words beyond the limit."""
+        while len(self.known) > MAX_WORDS:
+            self.known.popitem()
+        self.starts = self.starts[: len(self.known) + 1]
+        self.ids = self.ids[: self.starts[-1]]
+
+    def _looked_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, and how many come before each word and in all."""
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        sizes = self.starts[at + 1] - self.starts[at]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])], before
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by the end token, and the number of ids of each text."""
         split = [t.split() for t in texts]
         words = [w for ws in split for w in ws]
-        distinct = set(words)
-        if len(self.known) + len(distinct) > MAX_WORDS:
-            self._forget()
-        if missing := [w for w in distinct if w not in self.known]:
+        if missing := [w for w in set(words) if w not in self.known]:
             self._learn(missing)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        text_ends = np.cumsum([len(ws) for ws in split], dtype=np.int64)
-        ids = self.ids[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])]
-        bounds = before[text_ends]
+        ids, before = self._looked_up(words)
+        self._trim()
+        bounds = before[np.cumsum([len(ws) for ws in split], dtype=np.int64)]
         return np.insert(ids, bounds, END_TOKEN), np.diff(bounds, prepend=0) + 1
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from one task to the next."""
+    return WordEncoder(definition)
+
+
 def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted cut positions of a stream and the penalty of each; 0 and the end are among them."""
     cost = np.full(len(ids) + 1, -1, np.int32)
@@ -171,7 +203,7 @@ def _tail_cuts(start: int, end: int, length: int) -> list[int]:
 
 def _packed(definition: str, length: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = worker_encoder(definition)
         next_sequence = TaskContext.get().partitionId() << 33
         ids = np.empty(0, np.uint32)
         # Of each document in the stream: its doc_id, tokens in the stream, tokens packed before, all tokens.

@@ -312,3 +312,19 @@ def test_words_are_encoded_as_in_whole_texts():
     ids, counts = encoder.encode([t.encode() for t in texts])
     whole = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN] for t in texts]
     assert ids.tolist() == [i for x in whole for i in x] and counts.tolist() == [len(x) for x in whole]
+
+
+def test_workers_keep_their_words(monkeypatch):
+    """One encoder for several made-up batches: capitals, marks, and more words than it may remember."""
+    with open(packing.tokenizer_path(), encoding="utf-8") as file:
+        definition = file.read()
+    encoder = packing.worker_encoder(definition)
+    assert packing.worker_encoder(definition) is encoder
+    monkeypatch.setattr(packing, "MAX_WORDS", 20)
+    rng = random.Random(29)
+    forms = [str.upper, str.title, str, lambda w: w + ".", lambda w: w.title() + "!", lambda w: w + "..", lambda w: f"'{w}'s,"]
+    batches = [[" ".join(rng.choice(forms)(rng.choice("one two H̱a Été İx <|EndOfText|> don't x1".split())) for _ in range(30)) for _ in range(4)] for _ in range(6)]
+    for texts in batches:
+        ids, _ = encoder.encode([t.encode() for t in texts])
+        assert ids.tolist() == [i for t in texts for i in [*encoder.tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN]]
+        assert len(encoder.known) <= 20
