@@ -31,10 +31,12 @@ def _single_document(body: Column) -> Column:
 
     The parser stops after the first value of a text.  Read as the first of a
     list of two, a value with anything behind it no longer parses, or no longer
-    has the closing mark as its only neighbour.
+    has the closing mark as its only neighbour.  The mark is the body's own
+    SHA-256, which no body can hold.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
-    closed = (F.try_variant_get(listed, "$[1]", "string") == "end") & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    mark = F.sha2(body, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    closed = (F.try_variant_get(listed, "$[1]", "string") == mark) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     return F.when(closed, F.try_variant_get(listed, "$[0]", "variant"))
 
 

@@ -1,53 +1,72 @@
 """The profile store: daily tag profiles per user, partitioned by kind and day.
 
-A store row is ``(user_key, tags)`` in the folder ``key_kind=<kind>/day=<day>``,
-where ``tags`` is the ``(tag,n),(tag,n)`` text sorted by tag.  Device and
-merged-user profiles live side by side under their kinds.
-
-Loading a day is an upsert: the new profiles replace the stored profiles of
-the same users for that kind and day, and every other row (other users,
-days and kinds) stays.  Only the one ``(kind, day)`` partition is read and
-rewritten, through dynamic partition overwrite.  Its rows are checkpointed to
-the shared checkpoint folder before the overwrite, so the write never reads
-the files it replaces.  Plain Parquet has no transactions:
-run one writer per store at a time.
+A store row is ``(user_key, key_kind, day, tags)``, where ``tags`` is the
+``(tag,n),(tag,n)`` text sorted by tag.  Device and merged-user profiles live side by
+side under their kinds.
+
+Loading profiles is an upsert: they replace the stored profiles of the same users,
+kinds and days, and every other row stays.  A load writes each kind and day that it
+touches anew, in the folder ``loads/load=<id>/key_kind=<kind>/day=<day>``, and then
+notes in the table ``current``, with one file, that these folders hold them from now
+on.  A load killed at any moment leaves every day readable as it was, and readers
+scan only the folders that are current.  Superseded folders stay until someone
+deletes them.  Run one writer per store at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bidscope.session import materialise
+from bidscope.sources.versions import table_or_none
 
 STORE_SCHEMA = "user_key string, tags string, key_kind string, day string"
 STORE_COLUMNS = ["user_key", "key_kind", "day", "tags"]
 PARTITION_COLUMNS = ["key_kind", "day"]
+_CURRENT = "key_kind string, day string, load string, number long"
+
+
+def _current(spark: SparkSession, path: str) -> DataFrame | None:
+    return table_or_none(spark, f"{path}/current", _CURRENT)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The whole store as ``(user_key, key_kind, day, tags)``, all strings."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+    noted = _current(spark, path)
+    if noted is None:
+        raise FileNotFoundError(f"no profile store at {path}")
+    if noted.isEmpty():
+        return spark.createDataFrame([], STORE_SCHEMA).select(*STORE_COLUMNS)
+    latest = noted.groupBy(*PARTITION_COLUMNS).agg(F.max_by("load", "number").alias("load"))
+    rows = spark.read.schema(f"{STORE_SCHEMA}, load string").parquet(f"{path}/loads")
+    # An empty kind or day reads back as null.
+    same = [rows[c].eqNullSafe(latest[c]) for c in ("load", *PARTITION_COLUMNS)]
+    return rows.join(latest, same, "left_semi").select(*STORE_COLUMNS)
 
 
 def store_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(STORE_SCHEMA).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    return _current(spark, path) is not None
 
 
 def _write(rows: DataFrame, path: str) -> None:
+    """Write whole kinds and days, and only then make them current."""
+    spark = rows.sparkSession
+    load = uuid.uuid4().hex
+    folder = f"{path}/loads/load={load}"
     (
         rows.select("user_key", "tags", *PARTITION_COLUMNS)
         .sortWithinPartitions(*PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
+        .write.partitionBy(*PARTITION_COLUMNS)
+        .parquet(folder)
     )
+    noted = _current(spark, path)
+    number = 0 if noted is None else (noted.agg(F.max("number")).first()[0] or 0) + 1
+    written = spark.read.schema(STORE_SCHEMA).parquet(folder).select(*PARTITION_COLUMNS).distinct()
+    note = written.select(*PARTITION_COLUMNS, F.lit(load).alias("load"), F.lit(number).cast("long").alias("number"))
+    note.coalesce(1).write.mode("append").parquet(f"{path}/current")
 
 
 def create_store(spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
@@ -63,20 +82,22 @@ def create_store(spark: SparkSession, path: str, history: DataFrame | None = Non
     _write(history.dropDuplicates(["user_key", "key_kind", "day"]), path)
 
 
-def upsert_profiles(
-    spark: SparkSession, profiles: DataFrame, path: str, day: str, key_kind: str
-) -> None:
-    """Store ``profiles`` (``user_key``, ``tags`` text) for one kind and day.
+def upsert_days(spark: SparkSession, profiles: DataFrame, path: str) -> None:
+    """Store profiles ``(user_key, key_kind, day, tags)`` of any kinds and days, all at once.
 
-    Creates the store if needed.  Stored rows of the same users, kind and
-    day are replaced; all other rows are kept.
+    Creates the store if needed.  Stored rows of the same users, kinds and
+    days are replaced; all other rows are kept.
     """
     create_store(spark, path)
-    new = materialise(
-        profiles.select("user_key", "tags", F.lit(key_kind).alias("key_kind"), F.lit(day).alias("day"))
-    )
-    old = read_store(spark, path).where(
-        (F.col("key_kind") == key_kind) & (F.col("day") == day)
-    )
-    kept = old.join(new.select("user_key"), "user_key", "left_anti")
-    _write(materialise(kept.select(*new.columns)).unionByName(new), path)
+    new = materialise(profiles.select(*STORE_COLUMNS))
+    touched = read_store(spark, path).join(new.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
+    kept = touched.join(new, ["user_key", *PARTITION_COLUMNS], "left_anti")
+    _write(kept.select(*STORE_COLUMNS).unionByName(new), path)
+
+
+def upsert_profiles(
+    spark: SparkSession, profiles: DataFrame, path: str, day: str, key_kind: str
+) -> None:
+    """Store ``profiles`` (``user_key``, ``tags`` text) for one kind and day."""
+    rows = profiles.select("user_key", "tags", F.lit(key_kind).alias("key_kind"), F.lit(day).alias("day"))
+    upsert_days(spark, rows, path)
