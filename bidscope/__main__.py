@@ -26,6 +26,7 @@ _OPTIONS = {
     "store": "profile store to load into",
     "day": "day of the loaded profiles, yyyy-MM-dd",
     "out_dir": "new folder for the other tables a job writes",
+    "map_dir": "folder of the lasting ID map",
     "lines_path": "text files of raw event lines to ingest",
     "url": "JDBC URL of the report database",
 }

@@ -60,7 +60,7 @@ def _with_minimum(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
     spread = minima.repartition(_partitions(pairs))
-    return pairs.join(spread.hint("merge"), "u").select("u", "v", "m"), minima
+    return pairs.join(spread, "u").select("u", "v", "m"), minima
 
 
 def _partitions(df: DataFrame) -> int:
@@ -91,13 +91,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every vertex points at one root and no root points anywhere.
 
-    One job: it looks for a vertex with two parents or a parent that has a
-    parent itself, and stops at the first one found.
+    One shuffle, aggregated before it: it looks for a vertex with two parents, or
+    with both a parent and a child, and stops at the first one found.
     """
-    two_parents = edges.groupBy("u").count().where(F.col("count") > 1).select("u")
-    parents = edges.select(F.col("v").alias("u")).distinct()
-    chained = parents.join(edges.select("u"), "u", "left_semi")
-    return two_parents.unionByName(chained).limit(1).count() == 0
+    ends = edges.select(F.inline(F.array(*[
+        F.struct(F.col(end).alias("vertex"), F.lit(up).alias("up"), F.lit(1 - up).alias("down")) for end, up in (("u", 1), ("v", 0))
+    ])))
+    seen = ends.groupBy("vertex").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where((F.col("up") > 1) | (F.col("up") + F.col("down") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -137,6 +138,38 @@ def identity_components(log_with_ids: DataFrame) -> DataFrame:
     return linked_components(identity_edges(log_with_ids), "src", "dst").withColumnRenamed("root", "user_key")
 
 
+MAP_SCHEMA = "id string, user_key string, since string, previous_key string, changed boolean"
+
+
+def fold_links(members: DataFrame, links: DataFrame, day: str | None) -> DataFrame:
+    """The lasting ID map after one more day's links, with the columns of ``MAP_SCHEMA``.
+
+    ``members`` is the map so far and ``links`` the ``(src, dst)`` edges of the
+    day, self-loops included.  Only users whose IDs the day links take part in
+    the component rounds: each ID stands for the user it belongs to.  ``since``
+    and ``previous_key`` tell when an ID came to its user and from which one;
+    ``changed`` marks the IDs for which that was this fold.
+    """
+    seen = links.select(F.col("dst").alias("id")).distinct()
+    owned = seen.join(members.select("id", "user_key"), "id", "left")
+    owners = materialise(owned.select("id", F.coalesce("user_key", "id").alias("owner"), F.col("user_key").isNull().alias("new")))
+    ends = [owners.select(F.col("id").alias(c), F.col("owner").alias(f"{c}_owner")) for c in ("src", "dst")]
+    between = links.join(ends[0], "src").join(ends[1], "dst").select("src_owner", "dst_owner")
+    loops = owners.select(F.col("owner").alias("src_owner"), F.col("owner").alias("dst_owner"))
+    roots = materialise(linked_components(between.unionByName(loops).distinct(), "src_owner", "dst_owner"))
+    moved = roots.where("id <> root").select(F.col("id").alias("user_key"), "root")
+    since = F.lit(day).cast("string")
+    gone = F.col("root").isNotNull()
+    kept = members.join(moved, "user_key", "left").select(
+        "id", F.coalesce("root", "user_key").alias("user_key"), F.when(gone, since).otherwise(F.col("since")).alias("since"),
+        F.when(gone, F.col("user_key")).otherwise(F.col("previous_key")).alias("previous_key"), gone.alias("changed"),
+    )
+    added = owners.where("new").join(roots.withColumnRenamed("id", "owner"), "owner").select(
+        "id", F.col("root").alias("user_key"), since.alias("since"), F.lit(None).cast("string").alias("previous_key"), F.lit(True).alias("changed")
+    )
+    return kept.unionByName(added)
+
+
 def identity_vertices(anchor_tags: DataFrame, log_with_ids: DataFrame) -> DataFrame:
     """``(id, tag, weight)`` per anchor ID.
 

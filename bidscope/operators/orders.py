@@ -1,6 +1,6 @@
-"""How users met an ad order: impressions before a click, and reach by frequency.
+"""Ad orders: impressions before a click, reach by frequency, and what advertisers owe.
 
-Both jobs count events per user and order before anything else, so very active
+The first two jobs count events per user and order before anything else, so very active
 devices and the pooled events without an ID stay small.  They never filter on
 the user key: the events of the pooled user are counted and then left out.
 """
@@ -10,20 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.functions.times import date_of, day_of, valid_time
 from bidscope.operators import kpi
 from bidscope.operators.user_ids import NO_USER, primary_user_key
-
-_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
-
-
-def _date(text: Column) -> Column:
-    return F.substring(text, 1, 10).try_cast("date")
-
+from bidscope.sources.adlog import fill_nulls
 
 def _seconds(text: Column) -> Column:
     """Seconds since 1970 of a valid time, every day having 24 hours."""
     hour, minute, second = [F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18)]
-    return F.unix_date(_date(text)).cast("long") * 86400 + hour * 3600 + minute * 60 + second
+    return F.unix_date(date_of(text)).cast("long") * 86400 + hour * 3600 + minute * 60 + second
 
 
 def _impressions_and_clicks(log: DataFrame) -> DataFrame:
@@ -31,7 +26,7 @@ def _impressions_and_clicks(log: DataFrame) -> DataFrame:
     asked = F.col("requestdate")
     return log.where((flags["impressions"] == 1) | (flags["clicks"] == 1)).select(
         "sessionid", primary_user_key().alias("user_key"), "adorderid", asked.alias("clicked_at"),
-        F.when(asked.rlike(_TIME_PATTERN) & _date(asked).isNotNull(), asked).alias("at"),
+        valid_time(asked).alias("at"),
         flags["impressions"].alias("impressions"), flags["clicks"].alias("clicks"),
     )
 
@@ -81,3 +76,26 @@ def order_reach_frequency(log: DataFrame) -> DataFrame:
     return per_user.groupBy("adorderid", "frequency").agg(
         F.count(F.when(known, F.lit(1))).alias("users"), F.sum(F.when(known, F.col("clicks"))).alias("clicks")
     ).where("users > 0")
+
+
+def advertiser_billing(stored_log: DataFrame) -> DataFrame:
+    """What each advertiser owes per order, currency and day for won bids.
+
+    Rows equal in all columns are copies of one event, which is billed once;
+    ``copies`` and ``copies_spend`` are what the others would have added.
+    Takes the log as stored, because a null and a zero make different events.
+    """
+    event = stored_log.columns
+    wins = kpi.kpi_flag_columns("strict")["wins"] == 1
+    # Nulls are filled for the rules only; the event itself goes on as it is.
+    filled = fill_nulls(stored_log.withColumn("event", F.struct(*event)))
+    counted = filled.where(wins).groupBy("event").agg(F.count(F.lit(1)).alias("n")).select("event.*", "n")
+    further, time = F.col("n") - 1, F.col("requestdate")
+    billed = fill_nulls(counted.withColumn("day", day_of(time)))
+    return billed.groupBy("advertisersid", "adorderid", "cur", "day").agg(
+        F.count(F.lit(1)).alias("events"),
+        kpi.money_total(F.col("winprice")).alias("spend"),
+        kpi.money_total(F.col("adpayment")).alias("cost"),
+        F.sum(further).alias("copies"),
+        kpi.money_total(F.col("winprice") * further).alias("copies_spend"),
+    )

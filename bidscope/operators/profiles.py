@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from bidscope.operators import tags as T
 from bidscope.operators.dimensions import with_resolved_app
 from bidscope.operators.geo import with_cell, with_districts
+from bidscope.operators.kpi import kpi_flag_columns
 from bidscope.operators.user_ids import NO_USER, primary_user_key
+from bidscope.session import materialise
 
 
 def all_tags(app_col: str = "_app", districts_col: str = "districts"):
@@ -60,6 +62,35 @@ def device_profiles(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, c
     return rows.groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def daily_device_profiles(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, cache: DataFrame) -> DataFrame:
+    """``(day, user_key, tag, weight)``: the device profiles of each ``day`` of the log, in one pass."""
+    keyed = log.withColumn("user_key", primary_user_key())
+    rows = event_tag_rows(keyed, app_dict, stopwords, cache, ["day", "user_key"])
+    return rows.groupBy("day", "user_key", "tag").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def click_prospects(log: DataFrame, app_dict: DataFrame, stopwords: DataFrame, cache: DataFrame) -> DataFrame:
+    """``(user_key, score)``: how much the tags of users who never clicked resemble those of users who did.
+
+    A tag is worth the logarithm of its smoothed share among clickers over that
+    among the others; a score sums the worth of a user's tags.  Every event has
+    tags, so clicks are read from the same rows as the tags.
+    """
+    clicks = kpi_flag_columns("report")["clicks"]
+    keyed = log.withColumns({"user_key": primary_user_key(), "clicks": clicks})
+    rows = event_tag_rows(keyed, app_dict, stopwords, cache, ["user_key", "clicks"])
+    # Saved before the pooled user is left out: the optimizer would copy the ID expression into every filter.
+    carried = materialise(rows.groupBy("user_key", "tag").agg(F.max("clicks").alias("clicked"))).where(F.col("user_key") != NO_USER)
+    users = carried.groupBy("user_key").agg(F.max("clicked").alias("clicker"))
+    known = materialise(carried.select("user_key", "tag").join(users, "user_key"))
+    sizes = users.agg(F.count(F.when(F.col("clicker") == 1, 1)).alias("clickers"), F.count(F.when(F.col("clicker") == 0, 1)).alias("others")).first()
+    shares = [(F.count(F.when(F.col("clicker") == c, 1)) + 1) / F.lit(n + 2) for c, n in ((1, sizes.clickers), (0, sizes.others))]
+    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out again so that adaptive execution can split the users of a tag that most carry.
+    worth = known.groupBy("tag").agg(F.log(shares[0] / shares[1]).alias("worth")).repartition(parts)
+    return known.where("clicker = 0").join(worth, "tag").groupBy("user_key").agg(F.sum("worth").alias("score"))
+
+
 def profile_text(entries):
     """``(tag,n),(tag,n)`` text of an array of ``(tag, weight)`` structs."""
     return F.array_join(
@@ -71,13 +102,13 @@ def profile_text(entries):
     )
 
 
-def pack_profiles(profiles: DataFrame) -> DataFrame:
-    """One row per user: ``tags`` map and the stored ``text`` form sorted by tag."""
-    packed = profiles.groupBy("user_key").agg(
+def pack_profiles(profiles: DataFrame, *keys: str) -> DataFrame:
+    """One row per user and further ``keys``: ``tags`` map and the stored ``text`` form sorted by tag."""
+    packed = profiles.groupBy("user_key", *keys).agg(
         F.sort_array(F.collect_list(F.struct("tag", "weight"))).alias("_entries")
     )
     return packed.select(
-        "user_key",
+        "user_key", *keys,
         F.map_from_entries("_entries").alias("tags"),
         profile_text(F.col("_entries")).alias("text"),
     )

@@ -55,6 +55,24 @@ def long_term_profiles(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out_dir}/profiles")
 
 
+REACH_SPAN = 7
+
+
+def tag_reach_weekly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each stored day: how many users carried each tag in the seven days up to it, estimated.
+
+    The sketches of each kind, day and tag are kept in ``summaries`` in
+    ``out_dir``; :func:`bidscope.operators.history.reach_of_spans` answers any
+    other span from them, and a new day's sketches are appended to them.
+    """
+    summaries = f"{out_dir or scratch_path(spark, 'tag-reach')}/summaries"
+    readable, _ = history.split_by_readability(read_table(spark, base_dir, "profile_history"))
+    days = history.stored_days(readable)
+    history.daily_reach(readable).write.partitionBy("key_kind", "day").parquet(summaries)
+    saved = spark.read.schema("tag string, users binary, key_kind string, day string").parquet(summaries)
+    return history.reach_of_spans(saved, days, REACH_SPAN)
+
+
 # --- Result SQL --------------------------------------------------------------
 
 _DEVICE_CTES = DEVICE_PROFILE_CTES.removeprefix(tagging._ALL_TAG_ROWS)
@@ -84,3 +102,15 @@ SELECT key_kind, coalesce(c.user_key, p.user_key) AS user_key, regexp_replace(pi
   CAST(sum(CAST(regexp_extract(piece, '[0-9]+$') AS BIGINT)) AS BIGINT) AS weight,
   count(DISTINCT day) AS days, max(day) AS last_day
 FROM p LEFT JOIN c ON p.user_key = c.id GROUP BY ALL"""
+
+# The exact numbers that the estimates come close to.
+TAG_REACH_WEEKLY_SQL = """
+WITH h AS (
+  SELECT user_key, key_kind, CAST(day AS DATE) AS day, string_split(tags[2:-2], '),(') AS pieces FROM profile_history
+  WHERE tags LIKE '(%)' AND user_key <> '其他' AND regexp_full_match(day, '\\d{4}-\\d\\d-\\d\\d') AND TRY_CAST(day AS DATE) IS NOT NULL
+    AND len(list_filter(string_split(tags[2:-2], '),('), lambda x: NOT regexp_full_match(x, '(?s).*,[0-9]{1,18}'))) = 0),
+p AS (SELECT user_key, key_kind, day, unnest(pieces) AS piece FROM h),
+t AS (SELECT DISTINCT user_key, key_kind, day, regexp_replace(piece, ',[0-9]+$', '') AS tag FROM p WHERE NOT regexp_matches(piece, ',0+$')),
+d AS (SELECT DISTINCT key_kind, day FROM h)
+SELECT d.key_kind, CAST(d.day AS VARCHAR) AS day, t.tag, count(DISTINCT t.user_key) AS users
+FROM d JOIN t ON t.key_kind = d.key_kind AND t.day BETWEEN d.day - 6 AND d.day GROUP BY ALL"""

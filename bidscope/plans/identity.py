@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidscope.functions.times import day_of
 from bidscope.operators import identity, profiles
 from bidscope.plans.sql_parts import FILLED_LOG_ROWS, USER_IDS_SQL
 from bidscope.plans.tagging import _ALL_TAG_ROWS, TagInputs
+from bidscope.session import scratch_path
+from bidscope.sources import versions
 from bidscope.sources.adlog import read_adlog
 from bidscope.sources.tables import table_path
 
@@ -74,6 +77,45 @@ def unified_profiles_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.component_profiles(hashed_weights, members)
 
 
+def fold_day(spark: SparkSession, links: DataFrame, map_dir: str, day: str | None) -> None:
+    """Bring the ID map kept in ``map_dir`` up to date with one more day's ``(src, dst)`` links.
+
+    Reads the latest map and the given links only.  The new map becomes a version
+    of its own, and so do the IDs that it changed, with their old and new user,
+    under ``changes``.  A map that is missing starts empty.
+    """
+    done = versions.complete_versions(spark, map_dir)
+    number = max(done, default=0) + 1
+    members = versions.read_latest(spark, map_dir)
+    if members is None:
+        members = spark.createDataFrame([], identity.MAP_SCHEMA)
+    versions.write_version(identity.fold_links(members, links, day), map_dir, number)
+    changed = versions.read_latest(spark, map_dir).where("changed")
+    moves = changed.select("id", F.col("previous_key").alias("old_key"), F.col("user_key").alias("new_key"))
+    versions.write_version(moves, f"{map_dir}/changes", number)
+
+
+def identity_map_update(spark: SparkSession, base_dir: str, map_dir: str | None = None) -> DataFrame:
+    """The lasting map from device IDs to users after folding in the log day by day, undated events first.
+
+    Only the list of days reaches the driver.  The log is read once; each day's
+    links are then a folder of their own.
+    """
+    map_dir = map_dir or scratch_path(spark, "identity-map")
+    log = _log_with_ids(spark, base_dir).withColumn("day", day_of(F.col("requestdate")))
+    links = log.select("day", F.col("anchor").alias("src"), F.explode("ids").alias("dst")).distinct()
+    by_day = scratch_path(spark, "daily-links")
+    links.write.partitionBy("day").parquet(by_day)
+    saved = spark.read.schema("src string, dst string, day string").parquet(by_day)
+    days = [r.day for r in saved.select("day").distinct().collect()]
+    for day in sorted(days, key=lambda d: d or ""):
+        fold_day(spark, saved.where(F.col("day").eqNullSafe(day)).drop("day"), map_dir, day)
+    members = versions.read_latest(spark, map_dir)
+    if members is None:
+        members = spark.createDataFrame([], identity.MAP_SCHEMA)
+    return members.select("id", "user_key", "since", "previous_key")
+
+
 # --- Result SQL --------------------------------------------------------------
 
 _ROW_IDS = f"""(SELECT rid, ids, ids[1] AS anchor FROM (

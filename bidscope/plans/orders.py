@@ -1,4 +1,4 @@
-"""Jobs on ad orders: what users saw before a click, and how often they saw an order."""
+"""Jobs on ad orders: what users saw before a click, how often they saw an order, and what advertisers owe."""
 
 from __future__ import annotations
 
@@ -27,6 +27,11 @@ def order_reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.order_reach_frequency(_log(spark, base_dir))
 
 
+def advertiser_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each advertiser owes per order, currency and day, repeated log rows charged once."""
+    return orders.advertiser_billing(read_table(spark, base_dir, "adlog"))
+
+
 # --- Result SQL --------------------------------------------------------------
 
 _IDS = ", ".join(f"coalesce({name}, '') AS {name}" for name, _ in ID_COLUMNS)
@@ -52,3 +57,17 @@ ORDER_REACH_FREQUENCY_SQL = _SEEN_OR_CLICKED + """,
 u AS (SELECT adorderid, user_key, count(*) FILTER (mode = 2) AS frequency, count(*) FILTER (mode = 3) AS clicks
       FROM e WHERE adorderid <> 0 AND user_key <> '其他' GROUP BY adorderid, user_key)
 SELECT adorderid, frequency, count(*) AS users, CAST(sum(clicks) AS BIGINT) AS clicks FROM u GROUP BY adorderid, frequency"""
+
+ADVERTISER_BILLING_SQL = """
+WITH e AS (
+  SELECT *, count(*) AS n FROM adlog
+  WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0 GROUP BY ALL),
+d AS (
+  SELECT coalesce(advertisersid, 0) AS advertisersid, adorderid, coalesce(cur, '') AS cur, n - 1 AS further,
+    coalesce(winprice, 0) / 1000 AS spend, coalesce(adpayment, 0) / 1000 AS cost,
+    CASE WHEN regexp_full_match(requestdate, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d') AND TRY_CAST(requestdate AS TIMESTAMP) IS NOT NULL
+         THEN requestdate[:10] END AS day
+  FROM e)
+SELECT advertisersid, adorderid, cur, day, count(*) AS events, sum(spend) AS spend, sum(cost) AS cost,
+  CAST(sum(further) AS BIGINT) AS copies, sum(spend * further) AS copies_spend
+FROM d GROUP BY advertisersid, adorderid, cur, day"""

@@ -153,6 +153,12 @@ def tag_reach_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.tag_reach_approx(rows)
 
 
+def click_prospects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who never clicked, scored by how much their tags resemble those of users who did."""
+    t = TagInputs(spark, base_dir)
+    return profiles.click_prospects(t.log, t.app_dict, t.stopwords, t.cache)
+
+
 def stopword_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stop-word list, one row per distinct line."""
     return load_stopwords(read_table(spark, base_dir, "stopword_lines"))
@@ -266,6 +272,16 @@ SELECT user_key, map_from_entries(list((tag, weight) ORDER BY tag)) AS tags,
   string_agg('(' || tag || ',' || CAST(weight AS VARCHAR) || ')', ',' ORDER BY tag) AS text
 FROM p GROUP BY user_key"""
 
+CLICK_PROSPECTS_SQL = _USER_TAG_ROWS + """,
+e AS (SELECT row_number() OVER () AS rid, requestmode = 3 AND iseffective = 1 AS clicked FROM adlog),
+c AS (SELECT DISTINCT user_key FROM u JOIN e ON u.rid = e.rid WHERE clicked),
+p AS (SELECT DISTINCT ut.user_key, ut.tag, c.user_key IS NOT NULL AS clicker FROM ut LEFT JOIN c ON ut.user_key = c.user_key
+      WHERE ut.user_key <> '其他'),
+n AS (SELECT count(DISTINCT user_key) FILTER (clicker) AS a, count(DISTINCT user_key) FILTER (NOT clicker) AS b FROM p),
+v AS (SELECT tag, ln(((count(*) FILTER (clicker) + 1) / (any_value(n.a) + 2)) / ((count(*) FILTER (NOT clicker) + 1) / (any_value(n.b) + 2))) AS worth
+      FROM p, n GROUP BY tag)
+SELECT user_key, sum(worth) AS score FROM p JOIN v ON p.tag = v.tag WHERE NOT clicker GROUP BY user_key"""
+
 STOPWORD_LOAD_SQL = "SELECT DISTINCT line AS word FROM stopword_lines"
 APP_DICT_TAB_LOAD_SQL = f"SELECT appid, dict_name FROM {TAB_DICT}"
 APP_DICT_SPACE_LOAD_SQL = f"SELECT appid, dict_name FROM {WHITESPACE_DICT}"

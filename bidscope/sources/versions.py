@@ -32,10 +32,14 @@ def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
     return {} if noted is None else dict(sorted(map(tuple, noted.collect())))
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as the given version unless that one is complete."""
+def write_version(df: DataFrame, root: str, version: int, again: bool = False) -> None:
+    """Write ``df`` as the given version unless that one is complete.
+
+    With ``again`` a complete version is written once more, for steps that must
+    run; its rows have to be the same, since readers may take either copy.
+    """
     spark = df.sparkSession
-    if version in complete_versions(spark, root):
+    if not again and version in complete_versions(spark, root):
         return
     folder = f"{root}/{version}-{uuid.uuid4().hex}"
     df.write.parquet(folder)

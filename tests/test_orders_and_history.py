@@ -14,9 +14,9 @@ CLICK = {"requestmode": 3, "iseffective": 1}
 
 def test_only_one_plain_json_document_is_valid(spark):
     # Made-up replies that lenient parsers accept.
-    bodies = ["{'status':1}", '{"status":1} trailing', '{"status":1}{"status":2}', '{"status":1}] x', "", None, '{"status":1}']
+    bodies = ['{"status":1},"end"] rubbish', "{'status':1}", '{"status":1} trailing', '{"status":1}{"status":2}', '{"status":1}] x', "", None, '{"status":1}']
     parsed = parse_replies(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string"))
-    assert [r["i"] for r in parsed.where("valid").collect()] == [6]
+    assert [r["i"] for r in parsed.where("valid").collect()] == [7]
 
 
 def test_text_that_looks_like_an_object_is_none(spark):
