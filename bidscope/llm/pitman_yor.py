@@ -14,11 +14,12 @@ rounds: counts of their words, seatings of their word pairs, and totals of the
 tables by context and by word.  In a round each block sends every distinct key
 once, to the bucket that the key's hash names; the bucket adds up and answers
 in the order of the question.  A very frequent pair is thus one entry per
-block, and nothing of the model is collected or broadcast.
+block, and nothing of the model is collected or broadcast.  Buckets that a block
+has no key for get no message, so there are never more messages than keys.
 
-The seating starts from one table for each distinct pair, and one Gibbs sweep
-is made from there for each sample; the strengths that a sweep uses are those
-of the starting state, so that all restaurants can be seated at once.
+The seating starts from one table for each distinct pair, and each sample seats
+all customers once from there; the strengths that it uses are those of the
+starting state, so that all restaurants can be seated at once.
 
 Defined cases: a null or empty text is its end token alone; repeated rows count
 and score each; a null ``doc_id`` is treated like any other; without training
@@ -44,9 +45,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from bidscope.llm.corpus import bucket, read_documents, saved_buckets, saved_table, slices, text_or_empty, texts_as_bytes
 
 SAMPLES = 3
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 20
 # Tokens of the corpus for each bucket, on average.
-BUCKET_KEYS = 1 << 19
+BUCKET_KEYS = 1 << 20
 # Discounts and strengths of the parent and of the context restaurants.
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.8, 10.0
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.9, 100.0

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bidscope.llm import (
@@ -276,6 +277,28 @@ def test_language_model(docs, texts, none):
     assert pitman_yor.score_texts(none, bucket(2, 7, "doc_id")).count() == 0
 
 
+def test_language_model_equals_a_plain_one(spark):
+    """Made-up texts whose words all occur once, so that every seating is certain."""
+    d, s = (pitman_yor.PARENT_DISCOUNT, pitman_yor.CONTEXT_DISCOUNT), (pitman_yor.PARENT_STRENGTH, pitman_yor.CONTEXT_STRENGTH)
+    trained = [*"abcdefghij", None]
+    pairs = set(zip([None, *trained], trained))
+    n = len(trained)
+
+    def chance(before, word):
+        """One customer at one table in each place; ``x`` stands for all unknown words."""
+        parent = ((word in trained) * (1 - d[0]) + (s[0] + d[0] * n) / (n + 1)) / (s[0] + n)
+        seen = before in trained
+        return ((before, word) in pairs) * (1 - d[1]) / (s[1] + seen) + (s[1] + d[1] * seen) / (s[1] + seen) * parent
+
+    assert all(sum(chance(b, w) for w in [*trained, "x"]) == pytest.approx(1) for b in [*trained, "x"])
+    texts = {0: "a b c d e f g h i j", 1: "a b", 2: "", 3: "x a", 4: "j i h x x", 5: "c d e f"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
+    got = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") > 0).collect()}
+    for i, text in texts.items():
+        words = [None, *text.split(), None]
+        assert got[i] == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip(words, words[1:])), rel=1e-9)
+
+
 def test_scorers_learn_from_labels(spark, none):
     """Made-up insults and symbol noise; even IDs are labelled, odd ones held out."""
     rng = random.Random(11)
