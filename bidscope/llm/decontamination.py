@@ -12,9 +12,9 @@ Items of fewer than ten words have masks of their own, which documents are
 only searched for when the benchmark holds such items: the whole item below
 seven words, else three masks that each leave out another third.
 
-Everything runs on built-in functions.  The benchmark's hashes are broadcast
-while its text is below ``BROADCAST_BYTES``; a larger benchmark is joined by
-shuffling.
+Everything runs on built-in functions.  The benchmark's hashes are saved and
+counted, and so are the candidates that they find.  Up to ``BROADCAST_ROWS`` of them
+go to the documents, which then stay where they are; more are joined by shuffling.
 
 Defined cases: null texts and texts without words neither leak nor match; an
 item of one word leaks wherever that word stands; repeated documents and items
@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm.corpus import KEY, read_documents, with_key, with_whole_row
+from bidscope.llm.corpus import KEY, read_documents, saved_table, with_key, with_whole_row
 from bidscope.sources.tables import read_table
 
 # Word offsets that each mask compares.
@@ -38,7 +38,8 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 SHORT = 10
 # Words of an overlap, and how many of them must agree.
 WINDOW, AGREEING = 13, 11
-BROADCAST_BYTES = 64 << 20
+# Rows of a few numbers that are broadcast at most, some 50 MB.
+BROADCAST_ROWS = 500_000
 
 
 def plain_words(text: Column) -> Column:
@@ -71,15 +72,14 @@ def seed_hashes(rows: DataFrame, masks: Sequence[tuple[int, ...]], *keep: str) -
     return placed.select(*keep, "hash", start.alias("start"))
 
 
-def _small(benchmark: DataFrame, side: DataFrame) -> DataFrame:
-    """``side`` with a broadcast hint if the benchmark it derives from is small."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return F.broadcast(side) if size <= BROADCAST_BYTES else side
+def _small(side: DataFrame, rows: int) -> DataFrame:
+    """``side`` with a broadcast hint if it has few ``rows``."""
+    return F.broadcast(side) if rows <= BROADCAST_ROWS else side
 
 
 def _agreement() -> Column:
-    """The most agreeing words in any window of an item laid over the document at ``shift``."""
-    same = F.transform("item_words", lambda w, j: F.coalesce((F.get("words", j + F.col("shift")) == w).cast("int"), F.lit(0)))
+    """The most agreeing words in any window of an item and the document's words beside it."""
+    same = F.transform("item_words", lambda w, j: F.coalesce((F.get("near", j) == w).cast("int"), F.lit(0)))
     starts = F.sequence(F.lit(1), F.size("item_words") - F.col("window") + 1)
     sums = F.transform(starts, lambda s: F.aggregate(F.slice(same, s, F.col("window")), F.lit(0), lambda a, x: a + x))
     return F.array_max(sums)
@@ -96,20 +96,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = F.size("item_words")
     sizes = [r.size for r in items.where(size.between(1, SHORT - 1)).select(size.alias("size")).distinct().collect()]
     masks = {n: short_masks(n) for n in sorted(sizes)}
-    spelled = items.withColumn("words", F.col("item_words"))
+    spelled = items.withColumns({"words": F.col("item_words"), "item_size": size})
     seeds = reduce(
         DataFrame.unionByName,
-        [seed_hashes(spelled.where(size == n), m, "item") for n, m in masks.items()],
-        seed_hashes(spelled.where(size >= SHORT), MASKS, "item"),
+        [seed_hashes(spelled.where(size == n), m, "item", "item_size") for n, m in masks.items()],
+        seed_hashes(spelled.where(size >= SHORT), MASKS, "item", "item_size"),
     ).withColumnRenamed("start", "item_start")
     searched = list(dict.fromkeys([*MASKS, *[m for short in masks.values() for m in short]]))
     words = with_key(docs, "doc_id", "text").select(*KEY, "doc_id", plain_words(F.col("text")).alias("words"))
-    met = seed_hashes(words, searched, *KEY).join(_small(benchmark, seeds), "hash")
-    shifts = met.select(*KEY, "item", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
-    aligned = shifts.join(_small(benchmark, items), "item").groupBy(*KEY).agg(
-        F.collect_list(F.struct("item_id", "shift", "item_words")).alias("hits")
-    )
-    laid = words.join(aligned, KEY).select(*KEY, "doc_id", "words", F.inline("hits"))
+    seeds = saved_table(seeds, "benchmark-seeds")
+    met = seed_hashes(words, searched, *KEY).join(_small(seeds, seeds.count()), "hash")
+    shifts = met.select(*KEY, "item", "item_size", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+    hits = saved_table(shifts, "benchmark-hits")
+    # Three numbers for each hit; the words beside it are cut out where the text is.
+    listed = hits.groupBy(*KEY).agg(F.collect_list(F.struct("item", "item_size", "shift")).alias("hits"))
+    found = words.join(_small(listed, hits.count()), KEY)
+    beside = lambda h: F.transform(F.sequence(F.lit(0), h["item_size"] - 1), lambda j: F.get("words", j + h["shift"]))
+    cut = F.transform("hits", lambda h: F.struct(h["item"].alias("item"), h["shift"].alias("shift"), beside(h).alias("near")))
+    laid = found.select(*KEY, "doc_id", F.inline(cut)).join(items, "item")
     window = F.least(F.size("item_words"), F.lit(WINDOW))
     judged = laid.withColumn("window", window).withColumn("agreeing", _agreement())
     leaked = judged.where(F.col("agreeing") * WINDOW >= F.col("window") * AGREEING)

@@ -215,7 +215,9 @@ def test_kept_documents_lose_boilerplate(spark):
     assert Counter(r.doc_id for r in quality_rules.judge_documents(docs).where("kept").collect()) == Counter(r.doc_id for r in got)
 
 
-def test_leaks_survive_two_substitutions(spark, docs, texts, none):
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_leaks_survive_two_substitutions(spark, docs, texts, none, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(5)
     item = _sentence(rng, 14).rstrip(".").split()
     changed = [*item]
