@@ -48,7 +48,7 @@ SENTENCE_CUT, INNER_CUT = 2, 8
 INNER_STEP = 32
 BLOCK_TOKENS = 1 << 20
 # Words remembered by a worker; further ones are encoded whenever they occur.
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 18
 # Words encoded in one call.
 WORDS_PER_CALL = 256
 # Punctuation that often follows a word.
