@@ -9,14 +9,18 @@ windows always lie in phrases with equal triggers.
 * The *parse* lists the phrases of each document as hashes only.  A phrase that
   occurs twice repeats all its windows.
 * The *dictionary* holds each distinct phrase once.  Only phrases that share a
-  trigger with a different phrase are spelled out; their windows are put in
-  order, and equal neighbours are repeats.
+  trigger with a different phrase are spelled out, and a suffix array orders
+  their texts.  Neighbours that agree in 400 bytes are repeats.
 
-Most text needs no more than its parse, some 40 bytes in 180.  A trigger shared
-by very many phrases is split into parts by the windows' hashes.
+No passage reaches beyond its phrase.  The order of the corpus, as far as 400
+bytes settle it, is therefore that of the dictionary, each suffix standing for
+all places that the parse lists for its phrase; the parse itself needs no
+sorting by what follows a phrase.  Phrases with different triggers have no
+window in common, so each trigger's suffixes are sorted apart from the others.
 
-The dictionary's windows are ordered by hash, not alphabetically: only their
-equality matters, and it does not need whole suffixes compared.
+Most text needs no more than its parse, some 40 bytes in 180.  A trigger shared
+by very many phrases would be too much for one task; their windows are counted
+by hash instead, spread over all tasks.
 
 Defined cases: null and empty texts, and those shorter than a passage, lose
 nothing; repeated documents lose everything that is long enough; overlapping
@@ -29,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.llm.corpus import (
@@ -40,8 +44,9 @@ PASSAGE = 400
 ANCHOR = 40
 # Window starts handled at once; longer texts are parsed in overlapping parts.
 CHUNK = 1 << 20
-# Distinct phrases of one trigger that a task compares.
-PHRASES_PER_TASK = 20_000
+# Distinct phrases of one trigger that one suffix array holds, and the bytes from which on it takes no further trigger.
+PHRASES_PER_TRIGGER = 4_000
+SORTED_BYTES = 1 << 20
 
 # Odd multipliers of 64-bit hashes; the first is 5 modulo 8, so its powers repeat as late as possible.
 _BASE = 0x5851F42D4C957F2D
@@ -116,45 +121,86 @@ def _parse_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch_of(schema, *[np.concatenate(c) for c in zip(*found)])
 
 
-def _spell_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each listed phrase, once for every part of its trigger."""
+def _listed_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[dict, np.ndarray]]]:
+    """The listed phrases of some documents, each with its place and its bytes."""
     for batch in slices(batches, "text", 2 << 20):
         data, ends = text_buffers(batch.column("text"))
         found = []
         for i, phrases in enumerate(batch.column("phrases").to_pylist()):
             raw = data[ends[i] : ends[i + 1]]
-            keys = [batch.column(k)[i].as_py() for k in KEY]
-            for p in phrases:
-                text = raw[p["first"] : p["last"] + PASSAGE].tobytes()
-                found += [(p["trigger"], part, p["parts"], *keys, p["first"], int(p["alone"]), text) for part in range(p["parts"])]
+            keys = {k: batch.column(k)[i].as_py() for k in KEY}
+            found += [(p | keys, raw[p["first"] : p["last"] + PASSAGE]) for p in phrases]
         if found:
-            *numbers, texts = zip(*found)
-            yield pa.RecordBatch.from_arrays(
-                [*[pa.array(c, pa.int64()) for c in numbers], pa.array(texts, pa.binary())],
-                names=["trigger", "part", "parts", *KEY, "first", "alone", "phrase_text"],
-            )
+            yield found
+
+
+def _spell_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["trigger", *KEY, "first", "alone"]
+    for found in _listed_phrases(batches):
+        numbers = [pa.array([int(p[c]) for p, _ in found], pa.int64()) for c in names]
+        yield pa.RecordBatch.from_arrays([*numbers, pa.array([t.tobytes() for _, t in found], pa.binary())], names=[*names, "phrase_text"])
+
+
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([(c, pa.int64()) for c in ("window", *KEY, "first", "alone")])
+    rolling = RollingHash()
+    for found in _listed_phrases(batches):
+        for at in range(0, len(found), 1000):
+            phrases, texts = zip(*found[at : at + 1000])
+            windows = [rolling.windows(rolling.sums(t), PASSAGE).view(np.int64) for t in texts]
+            sizes = [len(w) for w in windows]
+            key1, key2, alone = (np.repeat([int(p[c]) for p in phrases], sizes) for c in (*KEY, "alone"))
+            yield batch_of(schema, np.concatenate(windows), key1, key2, np.concatenate([p["first"] + np.arange(n) for p, n in zip(phrases, sizes)]), alone)
 
 
-def _equal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct keys in order."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(new_rows(keys[order]))
+    return ranks
+
+
+def suffix_array(text: np.ndarray, starts: np.ndarray, depth: int = PASSAGE) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and where each differs from the one before it.
+
+    Ranks by a number of bytes give those by up to twice as many.  ``depth``
+    is 8 or more, and no start is closer than that to the end.
+    """
+    keys = text.astype(np.uint64)
+    for size in (1, 2, 4):
+        keys = keys[:-size] << np.uint64(8 * size) | keys[size:]
+    known = 8
+    while known < depth:
+        ranks, step = _ranks(keys), min(known, depth - known)
+        keys = ranks[:-step] << np.uint64(32) | ranks[step:]
+        known += step
+    order = np.argsort(keys[starts])
+    return order, new_rows(keys[starts[order]])
+
+
+def _equal_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of window starts that occur in more than one place, of phrases that occur once."""
     schema = pa.schema([(c, pa.int64()) for c in (*KEY, "first", "last")])
-    rolling = RollingHash()
-    for (_, part, parts, key1, key2, first, alone, texts), _ in whole_runs(batches, 2):
-        hashes = [rolling.windows(rolling.sums(np.frombuffer(t, np.uint8)), PASSAGE) for t in texts]
-        sizes = np.array([len(h) for h in hashes])
-        phrase = np.repeat(np.arange(len(sizes)), sizes)
-        start = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[phrase]
-        windows = np.concatenate(hashes)
-        own = np.flatnonzero((windows >> np.uint64(8)).astype(np.int64) % parts[phrase] == part[phrase])
-        order = own[np.argsort(windows[own])]
-        new = new_rows(windows[order])
-        hit = order[~(new & np.append(new[1:], True))]
-        hit = np.sort(hit[alone[phrase[hit]] == 1])
-        opens = np.flatnonzero(new_rows(phrase[hit], start[hit] - np.arange(len(hit))))
-        closes = np.append(opens[1:], len(hit)) - 1
-        if len(opens):
-            at = phrase[hit[opens]]
-            yield batch_of(schema, key1[at], key2[at], start[hit[opens]], start[hit[closes]])
+    for columns, _ in whole_runs(batches, 1):
+        sizes = np.fromiter(map(len, columns[-1]), np.int64, len(columns[-1]))
+        # Suffix arrays of about SORTED_BYTES that hold whole triggers.
+        opens = np.flatnonzero(new_rows(columns[0]))
+        opens = opens[new_rows((np.cumsum(sizes) - sizes)[opens] // SORTED_BYTES)]
+        for a, b in zip(opens, [*opens[1:], len(sizes)]):
+            _, key1, key2, first, alone, texts = (c[a:b] for c in columns)
+            windows = sizes[a:b] - PASSAGE + 1
+            phrase = np.repeat(np.arange(b - a), windows)
+            inner = np.arange(len(phrase)) - np.repeat(np.cumsum(windows) - windows, windows)
+            starts = inner + (np.cumsum(sizes[a:b]) - sizes[a:b])[phrase]
+            order, new = suffix_array(np.frombuffer(b"".join(texts), np.uint8), starts)
+            hit = order[~(new & np.append(new[1:], True))]
+            hit = np.sort(hit[alone[phrase[hit]] == 1])
+            begins = np.flatnonzero(new_rows(phrase[hit], hit - np.arange(len(hit))))
+            if len(begins):
+                ends = hit[np.append(begins[1:], len(hit)) - 1]
+                at = phrase[hit[begins]]
+                yield batch_of(schema, key1[at], key2[at], first[at] + inner[hit[begins]], first[at] + inner[ends])
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
@@ -172,20 +218,22 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     whole = parsed.join(frequent, ["trigger", "phrase"]).select(*KEY, "first", "last")
 
     shared = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("phrases")).where(F.col("phrases") > 1)
-    spelled = dictionary.join(shared, "trigger").select(
-        "p.key1", "p.key2",
-        F.struct(
-            "trigger", "p.first", "p.last", (F.col("n") == 1).alias("alone"),
-            F.ceil(F.col("phrases") / PHRASES_PER_TASK).alias("parts"),
-        ).alias("phrase"),
+    met = dictionary.join(shared, "trigger").select(
+        "p.key1", "p.key2", "phrases", F.struct("trigger", "p.first", "p.last", (F.col("n") == 1).alias("alone")).alias("phrase")
     )
-    listed = spelled.groupBy(*KEY).agg(F.collect_list("phrase").alias("phrases"))
-    spelled_out = rows.join(listed, KEY).mapInArrow(
-        _spell_phrases, f"trigger long, part long, parts long, {KEY_SCHEMA}, first long, alone long, phrase_text binary"
-    )
-    met = spelled_out.repartition(parts, "trigger", "part").sortWithinPartitions("trigger", "part")
-    partly = met.mapInArrow(_equal_windows, f"{KEY_SCHEMA}, first long, last long")
-    return whole.unionByName(partly)
+
+    def spelled(which: Column, job, schema: str) -> DataFrame:
+        listed = met.where(which).groupBy(*KEY).agg(F.collect_list("phrase").alias("phrases"))
+        return rows.join(listed, KEY).mapInArrow(job, schema)
+
+    few = F.col("phrases") <= PHRASES_PER_TRIGGER
+    phrases = spelled(few, _spell_phrases, f"trigger long, {KEY_SCHEMA}, first long, alone long, phrase_text binary")
+    partly = phrases.repartition(parts, "trigger").sortWithinPartitions("trigger").mapInArrow(_equal_suffixes, f"{KEY_SCHEMA}, first long, last long")
+
+    windows = saved_table(spelled(~few, _hash_windows, f"window long, {KEY_SCHEMA}, first long, alone long"), "frequent-trigger-windows")
+    repeated = windows.groupBy("window").count().where("count > 1").select("window").repartition(parts)
+    counted = windows.where("alone = 1").join(repeated, "window").select(*KEY, "first", F.col("first").alias("last"))
+    return whole.unionByName(partly).unionByName(counted)
 
 
 def removed_spans(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -167,9 +167,19 @@ def test_best_windows_are_the_cheapest():
         assert sum(16 - b + a + cost[cuts.index(b)] for a, b in zip(chosen, chosen[1:])) == min(b for b, c in zip(best, cuts) if c >= 60 - 16)
 
 
-@pytest.mark.parametrize("per_task", [1, 20_000])
-def test_repeated_passages(docs, texts, none, monkeypatch, per_task):
-    monkeypatch.setattr(repeated_passages, "PHRASES_PER_TASK", per_task)
+def test_suffixes_are_in_order():
+    text = random.Random(5).choices(b"ab", k=900) + [*b"abab" * 150]
+    raw = bytes(text)
+    starts = np.arange(0, len(raw) - 39)
+    order, new = repeated_passages.suffix_array(np.frombuffer(raw, np.uint8), starts, 40)
+    found = [raw[i : i + 40] for i in starts[order]]
+    assert found == sorted(found)
+    assert new.tolist() == [True, *[a != b for a, b in zip(found, found[1:])]]
+
+
+@pytest.mark.parametrize("per_trigger", [1, 4_000])
+def test_repeated_passages(docs, texts, none, monkeypatch, per_trigger):
+    monkeypatch.setattr(repeated_passages, "PHRASES_PER_TRIGGER", per_trigger)
     raw = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(t[i : i + 400] for t in raw.values() for i in range(len(t) - 399))
     got = {r.doc_id: r for r in repeated_passages.remaining_bytes(docs).collect()}
