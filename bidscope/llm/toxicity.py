@@ -38,14 +38,10 @@ THRESHOLD = 0.3
 EMPTY_RATE = 0.05
 # Labelled rows that the lexicon is learned from, at most.
 MAX_LABELLED = 60_000
-# Entries of the lexicon, at most.
-MAX_TERMS = 5_000
 MIN_TOXIC_DOCS = 5
 # Smallest log ratio of a term's frequency in toxic and in other texts, and
 # smallest log likelihood ratio against equal frequencies.
 MIN_WEIGHT, MIN_SIGNIFICANCE = 2.0, 12.0
-# Occurrences of a term that one labelled text can add.
-MAX_PER_TEXT = 5
 MIN_CHARS, MAX_CHARS = 4, 9
 # Words of a text that damp its evidence by half.
 HALF_LENGTH = 2_000
@@ -119,18 +115,19 @@ def _beginnings(text: str) -> Counter:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of each word beginning over toxic and other texts."""
+    """Partial counts of each word beginning over toxic and other texts, and of the toxic texts that hold it."""
     for batch in slices(batches, "text", 1 << 20):
         counts = (Counter(), Counter())
         texts = Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
             found = _beginnings(text)
-            counts[label].update({t: min(n, MAX_PER_TEXT) for t, n in found.items()})
+            # Further occurrences in one text say ever less.
+            counts[label].update({t: 1 + math.log(n) for t, n in found.items()})
             if label:
                 texts.update(found.keys())
         terms = list(counts[1].keys() | counts[0].keys())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), *[pa.array([c[t] for t in terms], pa.int64()) for c in (counts[1], counts[0], texts)]],
+            [pa.array(terms, pa.string()), *[pa.array([c[t] for t in terms], pa.float64()) for c in (counts[1], counts[0], texts)]],
             names=["term", "toxic", "clean", "texts"],
         )
 
@@ -173,7 +170,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     n_toxic, n_clean = (n or 0 for n in texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first())
     if not n_toxic or not n_clean:
         return Lexicon()
-    counts = texts.mapInArrow(_term_counts, "term string, toxic long, clean long, texts long").groupBy("term").agg(
+    counts = texts.mapInArrow(_term_counts, "term string, toxic double, clean double, texts double").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum("texts").alias("texts")
     )
     toxic_rate, clean_rate = (F.col("toxic") + 0.5) / n_toxic, (F.col("clean") + 0.5) / n_clean
@@ -182,7 +179,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     telling = counts.withColumns({"weight": F.log(toxic_rate / clean_rate), "significance": significance}).where(
         (F.col("texts") >= MIN_TOXIC_DOCS) & (F.col("weight") >= MIN_WEIGHT) & (F.col("significance") >= MIN_SIGNIFICANCE)
     )
-    top = telling.orderBy(F.desc("significance"), F.length("term"), "term").limit(MAX_TERMS)
+    top = telling.orderBy(F.desc("significance"), F.length("term"), "term")
     weights = _apart([tuple(r) for r in top.select("term", "weight").collect()])
     found = texts.select("label", _evidence(F.col("text"), Lexicon(weights)).alias("e")).toPandas()
     return Lexicon(weights, *_logistic(found["e"].to_numpy(), found["label"].to_numpy()))
