@@ -1,9 +1,10 @@
 """Text quality by a vote of the nearest labelled texts in a latent-semantic space.
 
-A text's terms are pairs of neighbouring character classes (letters by case,
-digits, breaks, each sign of its own) and how often words repeat at once; they
-tell prose from tables, shouting and noise in any language.  Term frequencies,
-weighted by rarity, are projected on the main singular directions of the
+A text's terms are its words, pairs of neighbouring character classes (letters
+by case, digits, breaks, each sign of its own) and how often words repeat at
+once.  Words tell what a text is about, the others tell prose from tables,
+shouting and noise in any language.  Words are counted by hash, so the space
+needs no vocabulary.  Term frequencies, weighted by rarity, are projected on the main singular directions of the
 labelled texts.  The labelled vectors, ``MAX_LABELLED`` at most, go to every
 task, which multiplies them with blocks of document vectors; the most similar
 ones vote with their similarity.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,11 @@ REPEAT_SHARES = (0.05, 0.15, 0.3, 0.6)
 
 _SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 N_CLASSES = 6 + len(_SIGNS)
-N_TERMS = N_CLASSES**2 + len(REPEAT_SHARES)
+# Occurrences of a word are taken per so many words.
+WORD_SCALE = 100
+# Hashed word terms, which come last.
+N_WORDS = 1024
+N_TERMS = N_CLASSES**2 + len(REPEAT_SHARES) + N_WORDS
 
 
 def _character_classes() -> np.ndarray:
@@ -69,7 +75,9 @@ def term_frequencies(column: pa.Array) -> np.ndarray:
     for i, text in enumerate(texts_as_bytes(column)):
         words = text.split()
         share = sum(map(operator.eq, words, words[1:])) / max(len(words), 10)
-        out[i, N_CLASSES**2 :] = [share > s for s in REPEAT_SHARES]
+        out[i, N_CLASSES**2 : -N_WORDS] = [share > s for s in REPEAT_SHARES]
+        hashes = np.fromiter(map(crc32, text.lower().split()), np.int64, len(words)) % N_WORDS
+        out[i, -N_WORDS:] = np.log1p(WORD_SCALE * np.bincount(hashes, minlength=N_WORDS) / max(len(words), 30))
     return out
 
 

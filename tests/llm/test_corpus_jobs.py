@@ -332,6 +332,18 @@ def test_scorers_learn_from_labels(spark, none):
     assert quality_neighbours.fit_neighbours(docs, known.where("false")) is None
 
 
+def test_words_tell_quality_apart(spark):
+    """Made-up good and bad texts from words of the same lengths and letters' classes, so that only the words differ."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2 + i % 7)) for i in range(140)]
+    rows = [(i, " ".join(rng.choices(words[70 * (i % 2) :][:70], k=60)), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    fitted = quality_neighbours.fit_neighbours(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"))
+    scores = quality_neighbours.score_documents(docs, fitted).where("doc_id >= 200").collect()
+    assert len(scores) == 200
+    assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores) >= 190
+
+
 def test_exceptions_and_folding():
     found = toxicity.Lexicon({"tras": 5.0, "idio": 6.0}).automaton()
     assert toxicity.evidence("put it in the trash can", found) == 0
