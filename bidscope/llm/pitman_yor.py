@@ -17,9 +17,11 @@ in the order of the question.  A very frequent pair is thus one entry per
 block, and nothing of the model is collected or broadcast.  Buckets that a block
 has no key for get no message, so there are never more messages than keys.
 
-The seating starts from one table for each distinct pair, and each sample seats
-all customers once from there; the strengths that it uses are those of the
-starting state, so that all restaurants can be seated at once.
+Seating is sampled by Gibbs: customers sit down once, then leave and sit down
+again in ``SWEEPS`` sweeps before each sample.  Only customers and tables of
+each word are kept, since they settle how likely a leaving customer was to sit
+alone and so to take a table along.  The strengths are those of the starting
+state, so that all restaurants can be seated at once.
 
 Defined cases: a null or empty text is its end token alone; repeated rows count
 and score each; a null ``doc_id`` is treated like any other; without training
@@ -31,7 +33,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from bidscope.llm.corpus import bucket, read_documents, saved_buckets, saved_table, slices, text_or_empty, texts_as_bytes
 
 SAMPLES = 3
+# Times that all customers leave and sit down again before a sample.
+SWEEPS = 2
+# Steps of a sweep; up to so many customers of a word move singly, more in groups.
+STEPS = 16
 BLOCK_TOKENS = 1 << 20
 # Tokens of the corpus for each bucket, on average.
 BUCKET_KEYS = 1 << 20
@@ -252,6 +258,57 @@ def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.r
     return out
 
 
+@lru_cache(maxsize=4)
+def _chances_alone(discount: float, most: int = 128) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`alone` looks up: chances by customers and tables, then the share of single tables by the log of customers a table."""
+    ways = np.zeros((most + 1, most + 1))
+    ways[0, 0] = 1
+    for n in range(1, most + 1):
+        ways[n, 1:] = ways[n - 1, :-1] + np.maximum(n - 1 - discount * np.arange(1, most + 1), 0) * ways[n - 1, 1:]
+    chances = np.zeros_like(ways)
+    np.divide(ways[:-1, :-1], ways[1:, 1:], out=chances[1:, 1:], where=ways[1:, 1:] > 0)
+    log_rest = -np.geomspace(1e-6, 600, 4000)
+    single = discount * -np.expm1(log_rest) / -np.expm1(discount * log_rest)
+    return chances, np.log(single) + (discount - 1) * log_rest, single
+
+
+def alone(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The chance that one of a word's customers sits alone, given how many tables they share.
+
+    Exact up to 128 customers; for more it is the limit for many customers.
+    """
+    chances, per_table, single = _chances_alone(discount)
+    most = len(chances) - 1
+    many = np.interp(np.log(customers / tables), per_table, single) * tables / customers
+    few = chances[np.minimum(customers, most).astype(np.int64), np.minimum(tables, most).astype(np.int64)]
+    return np.where(customers > most, many, few)
+
+
+def sweep(customers: np.ndarray, tables: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """The number of tables after all customers left and sat down again, one sixteenth after another."""
+    order = np.argsort(-customers, kind="stable")
+    all_, weight, now = customers[order], strength[order], tables[order].astype(np.float64)
+    for step in range(STEPS):
+        n = int(np.searchsorted(-all_, -max(step, 1), "left"))
+        group = np.ceil(all_[:n] / STEPS).astype(np.int64)
+        stay = all_[:n] - group
+        left = np.clip(now[:n] - rng.binomial(group, alone(all_[:n], now[:n], discount)), 1, stay)
+        now[:n] = left + rng.binomial(group, weight[:n] / (weight[:n] + stay - discount * left))
+    out = np.empty_like(now)
+    out[order] = now
+    return out
+
+
+def seatings(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator, samples: int) -> list[np.ndarray]:
+    """Sampled numbers of tables of each word, ``SWEEPS`` sweeps apart."""
+    found, tables = [], seat(customers, strength, discount, rng)
+    for _ in range(samples):
+        for _ in range(SWEEPS):
+            tables = sweep(customers, tables, strength, discount, rng)
+        found.append(tables)
+    return found
+
+
 def _count_words(block: Block, _) -> tuple[np.ndarray, np.ndarray]:
     return block.words, np.bincount(block.tokens[block.train], minlength=len(block.words))[:, None]
 
@@ -276,7 +333,7 @@ def _pair_question(n_tokens: float):
 
 def _seatings(sums: np.ndarray, first: np.ndarray, rng: np.random.Generator):
     customers = sums[:, 0]
-    tables = [seat(customers, np.exp2(first[:, 1] / 8), CONTEXT_DISCOUNT, rng) for _ in range(SAMPLES)]
+    tables = seatings(customers, np.exp2(first[:, 1] / 8), CONTEXT_DISCOUNT, rng, SAMPLES)
     return np.column_stack([customers, *tables]), ()
 
 
@@ -295,7 +352,7 @@ def _parent_seating(n_known: float):
     def answer(sums: np.ndarray, first: np.ndarray, rng: np.random.Generator):
         customers = sums[:, SAMPLES:]
         strength = np.full(len(sums), (PARENT_STRENGTH + PARENT_DISCOUNT * n_known) / (n_known + 1))
-        tables = np.column_stack([seat(customers[:, s], strength, PARENT_DISCOUNT, rng) for s in range(SAMPLES)])
+        tables = np.column_stack([seatings(customers[:, s], strength, PARENT_DISCOUNT, rng, 1)[0] for s in range(SAMPLES)])
         return np.column_stack([sums, tables]), (*customers.sum(0), *tables.sum(0))
 
     return answer

@@ -311,6 +311,34 @@ def test_language_model_equals_a_plain_one(spark):
         assert got[i] == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip(words, words[1:])), rel=1e-9)
 
 
+def test_reseating_keeps_the_right_numbers_of_tables():
+    """Tables after many sweeps against their exact distribution, from all ways to seat a few customers."""
+    rng, n, discount, strength = np.random.default_rng(3), 5, 0.8, 0.7
+    weights = Counter()
+
+    def fill(sizes, weight):
+        if sum(sizes) == n:
+            weights[len(sizes)] += weight * strength ** len(sizes)
+            return
+        for i, size in enumerate(sizes):
+            fill([*sizes[:i], size + 1, *sizes[i + 1 :]], weight * (size - discount))
+        fill([*sizes, 1], weight)
+
+    fill([1], 1.0)
+    customers, tables = np.full(40_000, n), np.ones(40_000)
+    for _ in range(12):
+        tables = pitman_yor.sweep(customers, tables, np.full(40_000, strength), discount, rng)
+    for k, weight in weights.items():
+        assert abs((tables == k).mean() - weight / sum(weights.values())) < 0.015
+
+
+def test_chances_to_sit_alone_meet_their_limit():
+    tables = np.arange(2, 128, 5)
+    exact = pitman_yor.alone(np.full(len(tables), 128), tables, 0.8)
+    limit = pitman_yor.alone(np.full(len(tables), 128_000), tables * 1000, 0.8)
+    assert np.abs(exact - limit).max() < 0.01
+
+
 def test_scorers_learn_from_labels(spark, none):
     """Made-up insults and symbol noise; even IDs are labelled, odd ones held out."""
     rng = random.Random(11)
