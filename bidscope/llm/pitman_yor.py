@@ -279,32 +279,34 @@ def alone(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndar
     """
     chances, per_table, single = _chances_alone(discount)
     most = len(chances) - 1
-    many = np.interp(np.log(customers / tables), per_table, single) * tables / customers
-    few = chances[np.minimum(customers, most).astype(np.int64), np.minimum(tables, most).astype(np.int64)]
-    return np.where(customers > most, many, few)
+    found = chances[np.minimum(customers, most).astype(np.int64), np.minimum(tables, most).astype(np.int64)]
+    many = np.flatnonzero(customers > most)
+    share = tables[many] / customers[many]
+    found[many] = np.interp(-np.log(share), per_table, single) * share
+    return found
 
 
 def sweep(customers: np.ndarray, tables: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """The number of tables after all customers left and sat down again, one sixteenth after another."""
-    order = np.argsort(-customers, kind="stable")
-    all_, weight, now = customers[order], strength[order], tables[order].astype(np.float64)
+    """The number of tables after all customers left and sat down again, one sixteenth after another; most customers come first."""
+    now = tables.astype(np.float64)
     for step in range(STEPS):
-        n = int(np.searchsorted(-all_, -max(step, 1), "left"))
-        group = np.ceil(all_[:n] / STEPS).astype(np.int64)
-        stay = all_[:n] - group
-        left = np.clip(now[:n] - rng.binomial(group, alone(all_[:n], now[:n], discount)), 1, stay)
-        now[:n] = left + rng.binomial(group, weight[:n] / (weight[:n] + stay - discount * left))
-    out = np.empty_like(now)
-    out[order] = now
-    return out
+        n = int(np.searchsorted(-customers, -max(step, 1), "left"))
+        group = np.ceil(customers[:n] / STEPS).astype(np.int64)
+        stay = customers[:n] - group
+        left = np.clip(now[:n] - rng.binomial(group, alone(customers[:n], now[:n], discount)), 1, stay)
+        now[:n] = left + rng.binomial(group, strength[:n] / (strength[:n] + stay - discount * left))
+    return now
 
 
 def seatings(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator, samples: int) -> list[np.ndarray]:
     """Sampled numbers of tables of each word, ``SWEEPS`` sweeps apart."""
     found, tables = [], seat(customers, strength, discount, rng)
+    # A single customer always has one table.
+    moving = np.argsort(-customers, kind="stable")[: np.count_nonzero(customers > 1)]
     for _ in range(samples):
+        tables = tables.copy()
         for _ in range(SWEEPS):
-            tables = sweep(customers, tables, strength, discount, rng)
+            tables[moving] = sweep(customers[moving], tables[moving], strength[moving], discount, rng)
         found.append(tables)
     return found
 
