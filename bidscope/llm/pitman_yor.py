@@ -129,7 +129,9 @@ class Block:
 
     @cached_property
     def pairs(self) -> np.ndarray:
-        return np.unique(self.places)
+        # Sorting whole numbers is several times faster than np.unique, which hashes them.
+        ordered = np.sort(self.places)
+        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
     @cached_property
     def pair_ends(self) -> tuple[np.ndarray, np.ndarray]:
