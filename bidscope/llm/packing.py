@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import math
 import os
+import string
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -51,8 +52,17 @@ BLOCK_TOKENS = 1 << 20
 MAX_WORDS = 1 << 18
 # Words encoded in one call.
 WORDS_PER_CALL = 256
-# Punctuation that often follows a word.
-MARKS = b".,;:!?"
+# Punctuation that may follow a word.
+MARKS = string.punctuation.encode()
+# Latin letters end before this character, and the first bytes of their UTF-8 forms before this one.
+LATIN_END, LATIN_LEAD_END = 0x240, 0xC9
+
+
+def _is_plain(word: bytes) -> bool:
+    """Whether a word has only lower-case Latin letters."""
+    if word.isascii():
+        return word.isalpha() and word.islower()
+    return max(word) < LATIN_LEAD_END and (text := word.decode()).isalpha() and all(map(str.islower, text))
 
 
 class WordEncoder:
@@ -71,13 +81,24 @@ class WordEncoder:
         self.divider = divider.content.encode()
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("Az") == "az"
-        self.splits_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{m}")) == 2 for m in MARKS.decode())
+        marks = MARKS.decode()
+        self.splits_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{m}{marks}")) == 2 for m in marks)
+        self.splits_marks &= all(set(t.content) - set(marks) for t in self.tokenizer.get_added_tokens_decoder().values())
+        # Lower-case Latin words can go straight to the model where nothing changes or splits them before.
+        letters = "".join(c for c in map(chr, range(LATIN_END)) if c.isalpha() and c.islower())
+        seen = splitter.pre_tokenize_str(letters) if splitter is not None else []
+        self.takes_letters = len(seen) == 1 and (normalizer is None or normalizer.normalize_str(letters) == letters)
+        self.as_model_text = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in letters} if self.takes_letters else {}
         self.known: dict[bytes, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
     def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words and the number of ids of each."""
+        if self.takes_letters and all(map(_is_plain, words)):
+            tokenize, table = self.tokenizer.model.tokenize, self.as_model_text
+            found = [tokenize(w.decode() if w.isascii() else w.decode().translate(table)) for w in words]
+            return np.array([t.id for tokens in found for t in tokens], np.uint32), np.array([len(tokens) for tokens in found])
         groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
         joined = [self.divider.join([*group, b""]).decode() for group in groups]
         ids, sizes = [], []
@@ -95,12 +116,16 @@ class WordEncoder:
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """Strings whose ids make up those of the word: without capitals, and with a mark at its end apart."""
-        stem = word[:-1] if self.splits_marks and word[-1] in MARKS else word
-        if not stem.isalpha():
+        """Strings whose ids make up those of the word: without capitals, and with the marks at its end apart."""
+        stem = word.rstrip(MARKS) if self.splits_marks else word
+        if stem.isalpha():
+            plain = stem.lower() if self.ignores_case else stem
+        elif stem and max(stem) < LATIN_LEAD_END and (text := stem.decode().lower()).isalpha():
+            # Not so with a capital I with a dot: in lower case its dot is a mark of its own.
+            plain = text.encode() if self.ignores_case else stem
+        else:
             return (word,)
-        plain = stem.lower() if self.ignores_case else stem
-        return (plain,) if stem is word else (plain, word[-1:])
+        return (plain,) if len(stem) == len(word) else (plain, word[len(stem) :])
 
     def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
@@ -109,8 +134,11 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         parts = {w: self._parts(w) for w in words}
-        if new := list({p for ps in parts.values() for p in ps} - self.known.keys()):
-            self._remember(new, *self._encoded(new))
+        new = {p for ps in parts.values() for p in ps} - self.known.keys()
+        letters = [p for p in new if _is_plain(p)]
+        for group in (letters, list(new.difference(letters))):
+            if group:
+                self._remember(group, *self._encoded(group))
         if built := [w for w in words if w not in self.known]:
             ids, before = self._looked_up([p for w in built for p in parts[w]])
             self._remember(built, ids, np.diff(before[np.cumsum([0, *[len(parts[w]) for w in built]])]))

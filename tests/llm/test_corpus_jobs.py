@@ -403,3 +403,15 @@ def test_workers_keep_their_words(monkeypatch):
         ids, _ = encoder.encode([t.encode() for t in texts])
         assert ids.tolist() == [i for t in texts for i in [*encoder.tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN]]
         assert len(encoder.known) <= 20
+
+
+def test_any_letters_and_marks_are_encoded_as_in_whole_texts():
+    """Made-up words of letters from several alphabets, combining marks and punctuation."""
+    with open(packing.tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    rng = random.Random(31)
+    letters = [chr(c) for c in range(0x21, 0x560) if not chr(c).isspace()] + [*"ab'sSdtll!?.İ"] * 40 + [*"\u0301\u0307\u0338中😀"] * 8
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(6000)] + ["İ.", "aİ'", "Été...", "STRASSE!?", "straße,"]
+    ids, counts = encoder.encode([w.encode() for w in words])
+    whole = [[*encoder.tokenizer.encode(w, add_special_tokens=False).ids, packing.END_TOKEN] for w in words]
+    assert counts.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
