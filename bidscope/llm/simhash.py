@@ -33,7 +33,7 @@ from bidscope.llm.corpus import (
     with_key, with_whole_row,
 )
 from bidscope.operators.identity import connected_components
-from bidscope.session import materialise
+from bidscope.session import by_shuffle, materialise
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -138,7 +138,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, block: int
     met_in = F.array(*_cells(upper, 0), *_cells(lower, 1))
     cells = distinct.select("fp", F.explode(met_in).alias("c")).select("c.cell", "c.home", "fp").where("cell is not null")
     crowds = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("home").alias("used"))
-    met = cells.join(crowds.where((F.col("n") > 1) & F.col("used")), "cell")
+    met = cells.join(by_shuffle(crowds.where((F.col("n") > 1) & F.col("used"))), "cell")
     blocks = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("fp"), blocks).cast("int")
     dealt = met.select("cell", "fp", "home", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -154,7 +154,7 @@ def with_components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # Dealt out again so that adaptive execution can split the rows of a hot fingerprint.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     roots = connected_components(links).withColumnRenamed("id", "fp").repartition(parts)
-    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return prints.join(by_shuffle(roots), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -162,7 +162,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     prints = materialise(fingerprints(docs, shingle_words))
     member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY)
     chosen = with_components(prints, max_bits).groupBy("root").agg(F.min(member).alias("m")).select("m.key1", "m.key2")
-    rows = with_whole_row(docs).join(chosen, KEY)
+    rows = with_whole_row(docs).join(by_shuffle(chosen), KEY)
     copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     return rows.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
@@ -176,6 +176,6 @@ def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     grouped = with_components(materialise(fingerprints(read_documents(spark, base_dir))))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")).repartition(parts)
-    return grouped.join(smallest, "root").select(
+    return grouped.join(by_shuffle(smallest), "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

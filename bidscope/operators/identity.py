@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.operators.user_ids import user_id_list
-from bidscope.session import checkpoint_root, materialise
+from bidscope.session import by_shuffle, checkpoint_root, materialise
 
 
 def with_user_ids(log: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def _with_minimum(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
     spread = minima.repartition(_partitions(pairs))
-    return pairs.join(spread, "u").select("u", "v", "m"), minima
+    return pairs.join(by_shuffle(spread), "u").select("u", "v", "m"), minima
 
 
 def _partitions(df: DataFrame) -> int:
@@ -129,7 +129,7 @@ def linked_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     saved = materialise(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
     links = saved.where(F.col("u") != F.col("v"))
     roots = _components(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
-    joined = saved.select(F.col("v").alias("id")).distinct().join(roots, "id", "left")
+    joined = saved.select(F.col("v").alias("id")).distinct().join(by_shuffle(roots), "id", "left")
     return joined.select("id", F.coalesce("root", "id").alias("root"))
 
 

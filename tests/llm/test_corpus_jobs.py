@@ -132,6 +132,14 @@ def test_links_connect_what_all_pairs_connect(spark, block):
     assert groups(links) == groups([(a, b) for i, a in enumerate(prints) for b in prints[:i] if far(a, b) <= 3])
 
 
+def test_crowded_cells_stay_off_the_driver(spark):
+    """Their number grows with the documents, so that no size makes a broadcast of them safe."""
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in range(8)], "fp long"))
+    assert len(links.collect()) >= 7
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_packing_holds_every_token_once(docs, texts, none):
     from tokenizers import Tokenizer
 
