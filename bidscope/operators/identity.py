@@ -145,29 +145,30 @@ def fold_links(members: DataFrame, links: DataFrame, day: str | None) -> DataFra
     """The lasting ID map after one more day's links, with the columns of ``MAP_SCHEMA``.
 
     ``members`` is the map so far and ``links`` the ``(src, dst)`` edges of the
-    day, self-loops included.  Only users whose IDs the day links take part in
-    the component rounds: each ID stands for the user it belongs to.  ``since``
-    and ``previous_key`` tell when an ID came to its user and from which one;
-    ``changed`` marks the IDs for which that was this fold.
+    day, with a self-loop on every ``src``.  Only users that the day links to
+    another take part in the component rounds: each ID stands for the user it
+    belongs to, and a new ID for itself.  ``since`` and ``previous_key`` tell
+    when an ID came to its user and from which one; ``changed`` marks the IDs
+    for which that was this fold.
     """
-    seen = links.select(F.col("dst").alias("id")).distinct()
-    owned = seen.join(members.select("id", "user_key"), "id", "left")
-    owners = materialise(owned.select("id", F.coalesce("user_key", "id").alias("owner"), F.col("user_key").isNull().alias("new")))
-    ends = [owners.select(F.col("id").alias(c), F.col("owner").alias(f"{c}_owner")) for c in ("src", "dst")]
-    between = links.join(ends[0], "src").join(ends[1], "dst").select("src_owner", "dst_owner")
-    loops = owners.select(F.col("owner").alias("src_owner"), F.col("owner").alias("dst_owner"))
-    roots = materialise(linked_components(between.unionByName(loops).distinct(), "src_owner", "dst_owner"))
+    known = members.select(F.col("id").alias("dst"), "user_key")
+    owned = materialise(links.join(by_shuffle(known), "dst", "left").select(
+        "src", "dst", F.coalesce("user_key", "dst").alias("owner"), F.col("user_key").isNull().alias("new")
+    ))
+    anchors = owned.where("src = dst").select("src", F.col("owner").alias("anchor_owner"))
+    between = owned.join(by_shuffle(anchors), "src").where("owner <> anchor_owner")
+    roots = connected_components(between, "anchor_owner", "owner")
     moved = roots.where("id <> root").select(F.col("id").alias("user_key"), "root")
-    since = F.lit(day).cast("string")
-    gone = F.col("root").isNotNull()
-    kept = members.join(moved, "user_key", "left").select(
-        "id", F.coalesce("root", "user_key").alias("user_key"), F.when(gone, since).otherwise(F.col("since")).alias("since"),
-        F.when(gone, F.col("user_key")).otherwise(F.col("previous_key")).alias("previous_key"), gone.alias("changed"),
+    day_text, nothing = F.lit(day).cast("string"), F.lit(None).cast("string")
+    added = owned.where("new").select(F.col("dst").alias("id")).distinct().select(
+        "id", F.col("id").alias("user_key"), day_text.alias("since"), nothing.alias("previous_key"), F.lit(True).alias("new")
     )
-    added = owners.where("new").join(roots.withColumnRenamed("id", "owner"), "owner").select(
-        "id", F.col("root").alias("user_key"), since.alias("since"), F.lit(None).cast("string").alias("previous_key"), F.lit(True).alias("changed")
+    everyone = members.select("id", "user_key", "since", "previous_key", F.lit(False).alias("new")).unionByName(added)
+    gone = F.col("root").isNotNull() & ~F.col("new")
+    return everyone.join(by_shuffle(moved), "user_key", "left").select(
+        "id", F.coalesce("root", "user_key").alias("user_key"), F.when(gone, day_text).otherwise(F.col("since")).alias("since"),
+        F.when(gone, F.col("user_key")).otherwise(F.col("previous_key")).alias("previous_key"), (gone | F.col("new")).alias("changed"),
     )
-    return kept.unionByName(added)
 
 
 def identity_vertices(anchor_tags: DataFrame, log_with_ids: DataFrame) -> DataFrame:

@@ -63,6 +63,17 @@ def test_folding_in_days_equals_one_growing_map(spark, seed):
     assert versions.read_latest(spark, f"{root}/changes").count() == 0
 
 
+def test_only_links_between_users_take_part_in_rounds(spark, monkeypatch):
+    """A day that joins no users saves its links once and nothing else."""
+    links = spark.createDataFrame([("a", "a"), ("a", "b"), ("c", "c")], "src string, dst string")
+    first = identity.fold_links(spark.createDataFrame([], identity.MAP_SCHEMA), links, "2026-01-01").localCheckpoint()
+    saved, materialise = [], identity.materialise
+    monkeypatch.setattr(identity, "materialise", lambda df: saved.append(df.count()) or materialise(df))
+    again = identity.fold_links(first, links, "2026-01-02")
+    assert _map(again) == _map(first) and again.where("changed").isEmpty()
+    assert saved == [3, 0]
+
+
 def test_map_of_the_log(spark, data_root):
     folder = f"{data_root}/odd"
     got = _map(identity_jobs.identity_map_update(spark, folder))
