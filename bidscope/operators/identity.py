@@ -22,6 +22,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -213,20 +215,21 @@ def component_profiles(weights: DataFrame, members: DataFrame) -> DataFrame:
     return tagged.unionByName(listed).groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
 
 
+def _java_hashes(texts: pd.Series) -> pd.Series:
+    encoded = [t.encode("utf-16-le") for t in texts]
+    sizes = np.array([len(e) // 2 for e in encoded], np.int64)
+    units = np.frombuffer(b"".join(encoded), "<u2").astype(np.uint32)
+    powers = np.cumprod(np.append(1, np.full(sizes.max(initial=0), 31)), dtype=np.uint32)
+    ends = np.cumsum(sizes)
+    terms = units * powers[np.repeat(ends, sizes) - 1 - np.arange(len(units))]
+    # Sums wrap around at 32 bits, as the hash does; so do their differences.
+    sums = np.append(np.uint32(0), np.cumsum(terms, dtype=np.uint32))
+    return pd.Series((sums[ends] - sums[ends - sizes]).view(np.int32).astype(np.int64))
+
+
 def java_string_hash(col: Column) -> Column:
     """The JVM's ``String.hashCode``: sum of UTF-16 units times powers of 31, as a signed int.
 
-    Computed from the string's UTF-16 encoding with a fold over its code
-    units, so it stays a built-in expression.
+    Computed for a batch of strings at once; null counts as the empty string.
     """
-    hexed = F.hex(F.encode(col, "UTF-16BE"))
-    n_units = F.length(hexed) / 4
-    units = F.transform(
-        F.sequence(F.lit(0), (n_units - 1).cast("int")),
-        lambda i: F.conv(F.substr(hexed, i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
-    )
-    units = F.when(n_units > 0, units).otherwise(F.array().cast("array<long>"))
-    folded = F.aggregate(
-        units, F.lit(0).cast("long"), lambda acc, u: (acc * 31 + u) % F.lit(4294967296)
-    )
-    return F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
+    return F.pandas_udf(_java_hashes, "long")(F.coalesce(col, F.lit("")))

@@ -9,7 +9,7 @@ from bidscope.functions.times import day_of
 from bidscope.operators import identity, profiles
 from bidscope.plans.sql_parts import FILLED_LOG_ROWS, USER_IDS_SQL
 from bidscope.plans.tagging import _ALL_TAG_ROWS, TagInputs
-from bidscope.session import scratch_path
+from bidscope.session import by_shuffle, materialise, scratch_path
 from bidscope.sources import versions
 from bidscope.sources.adlog import read_adlog
 from bidscope.sources.tables import table_path
@@ -64,17 +64,16 @@ def unified_profiles_compat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged-user profiles as first published: IDs are linked by their 32-bit
     string hashes, so unrelated IDs with equal hashes merge."""
     weights, log = _anchor_weights(TagInputs(spark, base_dir))
-    hashed_weights = weights.withColumn("anchor", identity.java_string_hash(F.col("anchor")))
-    ids = log.select(F.explode("ids").alias("id")).distinct().withColumn(
-        "h", identity.java_string_hash(F.col("id"))
+    links = identity.identity_edges(log).withColumns({
+        "anchor_hash": identity.java_string_hash(F.col("src")), "hash": identity.java_string_hash(F.col("dst"))
+    })
+    hashed = materialise(links.select(F.col("dst").alias("id"), "anchor_hash", "hash"))
+    roots = identity.linked_components(hashed.select("anchor_hash", "hash").distinct(), "anchor_hash", "hash")
+    ids = hashed.select("id", "hash").distinct()
+    members = ids.join(by_shuffle(roots.withColumnRenamed("id", "hash")), "hash").select(
+        "id", F.col("root").alias("user_key"), F.col("id").alias("key")
     )
-    hashed_edges = log.select(
-        identity.java_string_hash(F.col("anchor")).alias("src"),
-        F.explode(F.transform("ids", identity.java_string_hash)).alias("dst"),
-    )
-    roots = identity.linked_components(hashed_edges.distinct(), "src", "dst").withColumnRenamed("id", "h")
-    members = ids.join(roots, "h").select("id", F.col("root").alias("user_key"), F.col("h").alias("key"))
-    return identity.component_profiles(hashed_weights, members)
+    return identity.component_profiles(weights, members)
 
 
 def fold_day(spark: SparkSession, links: DataFrame, map_dir: str, day: str | None) -> None:

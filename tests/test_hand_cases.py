@@ -193,6 +193,14 @@ def test_java_string_hash_collision(spark):
     assert got == [_java_hash(s) for s in ["IMAa", "IMBB", "😀x", ""]]
 
 
+def test_java_string_hashes_come_in_batches(spark):
+    texts = ["", "é" * 70, "😀" * 9, *[f"AD{i * 7919:040x}"[: i % 43] for i in range(300)], ""]
+    hashed = spark.createDataFrame(enumerate(texts), "i int, s string").select("i", identity.java_string_hash(F.col("s")).alias("h"))
+    assert dict(map(tuple, hashed.collect())) == dict(enumerate(map(_java_hash, texts)))
+    # Built-in functions would walk each string character by character, many times slower.
+    assert "ArrowEvalPython" in hashed._jdf.queryExecution().executedPlan().toString()
+
+
 def _java_hash(s: str) -> int:
     h = 0
     data = s.encode("utf-16-be")
