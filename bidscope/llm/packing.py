@@ -12,9 +12,11 @@ The stream is planned in blocks of about a million tokens, each handing its
 last, unfinished sequence to the next one.  What is left at the end of a
 partition is cut at powers of two, which need no padding.
 
-Words recur, so each worker process encodes a word once and looks it up
-afterwards, in all tasks that it runs.  That gives the ids of the whole text as
-long as the tokenizer never joins characters across white space.
+Words recur, so each worker process encodes a word once, apart from capitals
+and the marks after it, and looks it up afterwards, in all tasks that it runs.
+Arrow splits the texts and finds the distinct words of a batch.  That gives the
+ids of the whole text as long as the tokenizer never joins characters across
+white space.
 
 Defined cases: a null or empty text still has its end token; repeated rows are
 packed each time; an empty table gives no pieces.  How documents meet in
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import string
 import zlib
 from collections import deque
@@ -34,6 +37,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,25 +52,32 @@ SENTENCE_CUT, INNER_CUT = 2, 8
 # Within a sentence longer than this, every so many tokens is a possible cut.
 INNER_STEP = 32
 BLOCK_TOKENS = 1 << 20
-# Words remembered by a worker; further ones are encoded whenever they occur.
+# Words and marks remembered by a worker; further ones are encoded whenever they occur.
 MAX_WORDS = 1 << 18
 # Words encoded in one call.
 WORDS_PER_CALL = 256
 # Punctuation that may follow a word.
-MARKS = string.punctuation.encode()
-# Latin letters end before this character, and the first bytes of their UTF-8 forms before this one.
-LATIN_END, LATIN_LEAD_END = 0x240, 0xC9
+MARKS = string.punctuation
+# Latin letters end before this character.
+LATIN_END = 0x240
 
 
-def _is_plain(word: bytes) -> bool:
+def _is_plain(word: str) -> bool:
     """Whether a word has only lower-case Latin letters."""
     if word.isascii():
         return word.isalpha() and word.islower()
-    return max(word) < LATIN_LEAD_END and (text := word.decode()).isalpha() and all(map(str.islower, text))
+    return ord(max(word)) < LATIN_END and word.isalpha() and all(map(str.islower, word))
+
+
+def _joined(ids: np.ndarray, starts: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the strings numbered ``at``, and how many come before each of them and in all."""
+    sizes = starts[at + 1] - starts[at]
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    return ids[np.repeat(starts[at] - before[:-1], sizes) + np.arange(before[-1])], before
 
 
 class WordEncoder:
-    """Token ids of whole texts from remembered words."""
+    """Token ids of whole texts from remembered parts of words."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -78,29 +89,27 @@ class WordEncoder:
         self.ends_sentence[ends] = True
         # A special token always splits the text, so words on both sides of it are encoded as if alone.
         self.divider_id, divider = max(self.tokenizer.get_added_tokens_decoder().items())
-        self.divider = divider.content.encode()
+        self.divider = divider.content
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("Az") == "az"
-        marks = MARKS.decode()
-        self.splits_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{m}{marks}")) == 2 for m in marks)
-        self.splits_marks &= all(set(t.content) - set(marks) for t in self.tokenizer.get_added_tokens_decoder().values())
+        splits_marks = splitter is not None and all(len(splitter.pre_tokenize_str(f"a{m}{MARKS}")) == 2 for m in MARKS)
+        splits_marks &= all(set(t.content) - set(MARKS) for t in self.tokenizer.get_added_tokens_decoder().values())
+        # Not a capital I with a dot: in lower case its dot is a mark of its own.
+        latin = "".join(c for c in map(chr, range(LATIN_END)) if c.isalpha() and len(c.lower()) == 1)
+        self.letters_and_marks = f"^(?P<letters>[{latin}]+)(?P<marks>{f'[{re.escape(MARKS)}]*' if splits_marks else ''})$"
         # Lower-case Latin words can go straight to the model where nothing changes or splits them before.
-        letters = "".join(c for c in map(chr, range(LATIN_END)) if c.isalpha() and c.islower())
+        letters = "".join(filter(str.islower, latin))
         seen = splitter.pre_tokenize_str(letters) if splitter is not None else []
         self.takes_letters = len(seen) == 1 and (normalizer is None or normalizer.normalize_str(letters) == letters)
         self.as_model_text = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in letters} if self.takes_letters else {}
-        self.known: dict[bytes, int] = {}
+        self.known: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words and the number of ids of each."""
-        if self.takes_letters and all(map(_is_plain, words)):
-            tokenize, table = self.tokenizer.model.tokenize, self.as_model_text
-            found = [tokenize(w.decode() if w.isascii() else w.decode().translate(table)) for w in words]
-            return np.array([t.id for tokens in found for t in tokens], np.uint32), np.array([len(tokens) for tokens in found])
         groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        joined = [self.divider.join([*group, b""]).decode() for group in groups]
+        joined = [self.divider.join([*group, ""]) for group in groups]
         ids, sizes = [], []
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             now = np.array(found.ids, np.uint32)
@@ -110,38 +119,36 @@ class WordEncoder:
                 sizes.append(np.diff(ends, prepend=-1) - 1)
             else:
                 # A word holds the divider's own text.
-                alone = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in group], add_special_tokens=False)]
+                alone = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
                 ids.append(np.array([i for x in alone for i in x], np.uint32))
                 sizes.append(np.array([len(x) for x in alone]))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """Strings whose ids make up those of the word: without capitals, and with the marks at its end apart."""
-        stem = word.rstrip(MARKS) if self.splits_marks else word
-        if stem.isalpha():
-            plain = stem.lower() if self.ignores_case else stem
-        elif stem and max(stem) < LATIN_LEAD_END and (text := stem.decode().lower()).isalpha():
-            # Not so with a capital I with a dot: in lower case its dot is a mark of its own.
-            plain = text.encode() if self.ignores_case else stem
-        else:
-            return (word,)
-        return (plain,) if len(stem) == len(word) else (plain, word[len(stem) :])
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.starts = np.append(self.starts, np.cumsum(sizes) + len(self.ids))
-        self.ids = np.append(self.ids, ids)
-
-    def _learn(self, words: list[bytes]) -> None:
-        parts = {w: self._parts(w) for w in words}
-        new = {p for ps in parts.values() for p in ps} - self.known.keys()
-        letters = [p for p in new if _is_plain(p)]
-        for group in (letters, list(new.difference(letters))):
+    def _encoded_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that can go straight to the model."""
+        tokenize, table = self.tokenizer.model.tokenize, self.as_model_text
+        found = [tokenize(w if w.isascii() else w.translate(table)) for w in words]
+        return np.array([t.id for tokens in found for t in tokens], np.uint32), np.array([len(tokens) for tokens in found])
+
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Two strings for each word whose ids make up those of the word.
+
+        They are its Latin letters, without capitals where these change
+        nothing, and the marks after them; or any other word and nothing.
+        """
+        found = pc.extract_regex(words, self.letters_and_marks)
+        letters, marks = (pc.struct_field(found, name) for name in ("letters", "marks"))
+        return pc.coalesce(pc.utf8_lower(letters) if self.ignores_case else letters, words), pc.coalesce(marks, "")
+
+    def _learn(self, words: list[str]) -> None:
+        letters = list(filter(_is_plain, words)) if self.takes_letters else []
+        others = list(set(words).difference(letters))
+        for group, encoded in ((letters, self._encoded_letters), (others, self._encoded)):
             if group:
-                self._remember(group, *self._encoded(group))
-        if built := [w for w in words if w not in self.known]:
-            ids, before = self._looked_up([p for w in built for p in parts[w]])
-            self._remember(built, ids, np.diff(before[np.cumsum([0, *[len(parts[w]) for w in built]])]))
+                ids, sizes = encoded(group)
+                self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
+                self.starts = np.append(self.starts, np.cumsum(sizes) + len(self.ids))
+                self.ids = np.append(self.ids, ids)
 
     def _trim(self) -> None:
         """Forget the latest words beyond the limit."""
@@ -150,22 +157,20 @@ class WordEncoder:
         self.starts = self.starts[: len(self.known) + 1]
         self.ids = self.ids[: self.starts[-1]]
 
-    def _looked_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known words, and how many come before each word and in all."""
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        sizes = self.starts[at + 1] - self.starts[at]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[np.repeat(self.starts[at] - before[:-1], sizes) + np.arange(before[-1])], before
-
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by the end token, and the number of ids of each text."""
-        split = [t.split() for t in texts]
-        words = [w for ws in split for w in ws]
-        if missing := [w for w in set(words) if w not in self.known]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.flatten().dictionary_encode()
+        parts = pa.concat_arrays(self._parts(words.dictionary)).dictionary_encode()
+        spelled = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if missing := [p for p in spelled if p not in self.known]:
             self._learn(missing)
-        ids, before = self._looked_up(words)
+        at = np.fromiter(map(self.known.__getitem__, spelled), np.int64, len(spelled))
+        # Both parts of each distinct word in turn, then all words in their order.
+        ids, before = _joined(self.ids, self.starts, at[parts.indices.to_numpy().reshape(2, -1).T.ravel()])
+        ids, before = _joined(ids, before[::2], words.indices.to_numpy())
         self._trim()
-        bounds = before[np.cumsum([len(ws) for ws in split], dtype=np.int64)]
+        bounds = before[split.offsets.to_numpy()[1:]]
         return np.insert(ids, bounds, END_TOKEN), np.diff(bounds, prepend=0) + 1
 
 

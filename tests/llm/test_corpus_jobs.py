@@ -423,3 +423,15 @@ def test_any_letters_and_marks_are_encoded_as_in_whole_texts():
     ids, counts = encoder.encode([w.encode() for w in words])
     whole = [[*encoder.tokenizer.encode(w, add_special_tokens=False).ids, packing.END_TOKEN] for w in words]
     assert counts.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
+
+
+def test_a_word_is_learned_once_for_all_its_forms():
+    """Capitals and the marks after a word need no encoding of their own."""
+    with open(packing.tokenizer_path(), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = ["One one ONE! one...", "été! Été...", ""]
+    ids, _ = encoder.encode([t.encode() for t in texts])
+    assert ids.tolist() == [i for t in texts for i in [*encoder.tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN]]
+    assert set(encoder.known) == {"one", "été", "!", "...", ""}
+    for blank in ("", " \n"):
+        assert encoder.encode([blank.encode()])[0].tolist() == [packing.END_TOKEN]
