identity_map_update: settled IDs leave the component rounds

Symptom: identity_map_update shuffled 710 MB for a log of 59 MB (303,000 events).
Evidence: every round moved all links again, though after the first one nearly all IDs already pointed at their user.
Fix: an ID whose only neighbour is smaller takes that neighbour's user and leaves the rounds; minima come from one aggregation per round.
Effect: at 1 GB of input CPU 1580 -> 826 s, shuffle 7.94 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.90 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3517 -> 2102 s, shuffle 45.09 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 11.33 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1496 -> 852 s, shuffle 7.94 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,7 +17,7 @@ Scale notes:
 * Each round's edge table is checkpointed to the shared checkpoint folder,
   which cuts the lineage and lets a lost executor recompute one round instead
   of the whole loop.
-* Only the convergence test (one bounded count per round) reaches the driver.
+* Only the convergence test (whether any vertex is left to move) reaches the driver.
 """
 
 from __future__ import annotations
@@ -52,55 +52,36 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     return materialise(pairs).where(F.col("u") != F.col("v"))
 
 
-def _with_minimum(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(u, v, m)``: each pair with ``m``, the smallest ``v`` of its ``u``; and ``(u, m)``.
-
-    A hub, such as a placeholder ID shared by millions of devices, has a large
-    part of all pairs under one ``u``.  Adaptive execution splits such a key
-    only where both sides of a join come straight from a shuffle, so the
-    aggregated minima (one small row per vertex) are dealt out once more.
-    """
-    minima = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    spread = minima.repartition(_partitions(pairs))
-    return pairs.join(by_shuffle(spread), "u").select("u", "v", "m"), minima
-
-
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a vertex to the smallest vertex around it."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    joined, _ = _with_minimum(both)
-    return (
-        joined.where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.least("m", "u").alias("v"))
-        .distinct()
+def _vertices(edges: DataFrame) -> DataFrame:
+    """``(vertex, parent, parents, has_children)``: each vertex with its smallest and the number of its smaller neighbours."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("u").alias("vertex"), F.col("v").alias("parent")), F.struct(F.col("v").alias("vertex"), F.lit(None).alias("parent"))
+    )))
+    return ends.groupBy("vertex").agg(
+        F.min("parent").alias("parent"), F.count("parent").alias("parents"), F.bool_or(F.isnull("parent")).alias("has_children")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
-    with_min, minima = _with_minimum(edges)
-    moved = with_min.where(F.col("v") != F.col("m")).select(
-        F.col("v").alias("u"), F.col("m").alias("v")
-    )
-    roots = minima.select("u", F.col("m").alias("v"))
-    return moved.unionByName(roots).distinct()
+def _small_star(edges: DataFrame, minima: DataFrame) -> DataFrame:
+    """Link each ``u`` of ``minima`` and its smaller neighbours to ``m``, the smallest of them."""
+    moved = edges.join(by_shuffle(minima), "u").where(F.col("v") != F.col("m"))
+    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(minima.select("u", F.col("m").alias("v")))
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex points at one root and no root points anywhere.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex around it, or to the vertex itself if that is smallest.
 
-    One shuffle, aggregated before it: it looks for a vertex with two parents, or
-    with both a parent and a child, and stops at the first one found.
+    A hub, such as a placeholder ID shared by millions of devices, has a large
+    part of all edges under one ``v``.  Adaptive execution splits such a key
+    only where both sides of a join come straight from a shuffle, so the
+    aggregated minima (one small row per vertex) are dealt out once more.
     """
-    ends = edges.select(F.inline(F.array(*[
-        F.struct(F.col(end).alias("vertex"), F.lit(up).alias("up"), F.lit(1 - up).alias("down")) for end, up in (("u", 1), ("v", 0))
-    ])))
-    seen = ends.groupBy("vertex").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-    return seen.where((F.col("up") > 1) | (F.col("up") + F.col("down") > 1)).isEmpty()
+    minima = edges.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m")).repartition(_partitions(edges))
+    return edges.join(by_shuffle(minima), "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -114,12 +95,29 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     return _components(_canonical(edges, src, dst))
 
 
-def _components(current: DataFrame) -> DataFrame:
-    while not _is_star_forest(current):
-        current = materialise(_small_star(_large_star(current)))
-    return current.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
-        current.select(F.col("v").alias("id"), F.col("v").alias("root")).distinct()
-    )
+def _components(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, over edges ``(u, v)`` with ``u > v``.
+
+    A vertex whose only neighbour is smaller shares that neighbour's root and
+    links nothing else, so it leaves the rounds.  Most IDs do so in the first
+    two; later rounds only move what is still being merged.
+    """
+    if edges.isEmpty():
+        return edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
+    settled = []
+    while True:
+        vertices = materialise(_vertices(edges))
+        settled.append(vertices.where("parents = 1 AND NOT has_children").select(F.col("vertex").alias("id"), F.col("parent").alias("root")))
+        inner = vertices.where("parents > 1 OR parents = 1 AND has_children").select(F.col("vertex").alias("u"), F.col("parent").alias("m"))
+        if inner.isEmpty():
+            break
+        edges = materialise(_large_star(_small_star(edges, inner)))
+    found = settled.pop()
+    while settled:
+        above = found.select(F.col("id").alias("root"), F.col("root").alias("top"))
+        moved = settled.pop().join(by_shuffle(above), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+        found = materialise(moved.unionByName(found))
+    return found.unionByName(found.select(F.col("root").alias("id"), "root").distinct())
 
 
 def linked_components(edges: DataFrame, src: str, dst: str) -> DataFrame:

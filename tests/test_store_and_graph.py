@@ -57,6 +57,29 @@ def test_components_match_union_find(spark, seed):
     assert got == _union_find(edges)
 
 
+def test_settled_vertices_leave_the_rounds(spark, monkeypatch):
+    edges = [(f"s{i:03d}", f"s{i:03d}-{k}") for i in range(50) for k in range(4)]
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(30)]
+    sizes = []
+
+    def saved(df, materialise=identity.materialise):
+        df = materialise(df)
+        if df.columns == ["u", "v"]:
+            sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr(identity, "materialise", saved)
+    repeated = spark.createDataFrame([*edges, *edges[:40], *((b, a) for a, b in edges[-9:])], "src string, dst string")
+    got = [tuple(r) for r in identity.connected_components(repeated).collect()]
+    assert sorted(got) == sorted(_union_find(edges).items())
+    # The first table holds all edges; the 50 stars are complete from the start.
+    assert sizes[0] == len(edges) and len(sizes) > 1 and max(sizes[1:]) <= 2 * 30
+
+
+def test_components_of_no_edges(spark):
+    assert identity.connected_components(spark.createDataFrame([("a", "a"), (None, "b")], "src string, dst string")).collect() == []
+
+
 def test_strict_export_lines_use_jvm_double_text(spark, sf001):
     report = reports.kpi_by_region_strict(spark, sf001).collect()
     expected = sorted(
