@@ -185,6 +185,19 @@ def test_suffixes_are_in_order():
     assert new.tolist() == [True, *[a != b for a, b in zip(found, found[1:])]]
 
 
+def test_suffix_array_needs_few_sorts(monkeypatch):
+    text = np.random.default_rng(3).integers(97, 100, 3_000).astype(np.uint8)
+    text[2_000:2_900] = text[100:1_000]
+    text[[1_999, 2_900]] = 65
+    sorts, ranks = [], repeated_passages._ranks
+    monkeypatch.setattr(repeated_passages, "_ranks", lambda keys: sorts.append(len(keys)) or ranks(keys))
+    starts = np.arange(len(text) - 399)
+    order, new = repeated_passages.suffix_array(text, starts)
+    found = [text[i : i + 400].tobytes() for i in starts[order]]
+    assert found == sorted(found) and new.tolist() == [True, *[a != b for a, b in zip(found, found[1:])]]
+    assert (~new).sum() == 501 and len(sorts) <= 4
+
+
 @pytest.mark.parametrize("per_trigger", [1, 4_000])
 def test_repeated_passages(docs, texts, none, monkeypatch, per_trigger):
     monkeypatch.setattr(repeated_passages, "PHRASES_PER_TRIGGER", per_trigger)
