long_term_profiles: sum weights and count days in one shuffle

Symptom: long_term_profiles shuffled every tag row twice before its result.
Evidence: counting distinct days made Spark group by day first and then group again without it.
Fix: the days of each tag are gathered in the same aggregation as the weights; their number and the last one are read from that set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 872 -> 642 s, shuffle 7.87 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 240 -> 156 MB; at 6 GB of input CPU 3070 -> 1814 s, shuffle 46.44 -> 14.26 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 640 -> 310 MB; with hot keys, at 1 GB of input CPU 908 -> 648 s, shuffle 7.86 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 240 -> 156 MB.

@@ -42,13 +42,15 @@ def long_term_profiles(readable: DataFrame, members: DataFrame) -> DataFrame:
 
     ``members`` is ``(id, user_key)``; a stored key found there as an ``id``
     moves to that user.  Kinds stay apart, since both count the same events.
-    Weights are summed without decay; a sum beyond a long is null.
+    Weights are summed without decay; a sum beyond a long is null.  The days of
+    a tag, no more than the store has, are gathered with its sum, in one shuffle.
     """
     owners = members.select(F.col("id").alias("user_key"), F.col("user_key").alias("owner"))
     weighed = tag_entries(readable.join(owners, "user_key", "left").withColumn("user_key", F.coalesce("owner", "user_key")))
-    return weighed.groupBy("key_kind", "user_key", "tag").agg(
-        F.sum(F.col("n").cast("decimal(38,0)")).try_cast("long").alias("weight"), F.count_distinct("day").alias("days"), F.max("day").alias("last_day")
+    totals = weighed.groupBy("key_kind", "user_key", "tag").agg(
+        F.sum(F.col("n").cast("decimal(38,0)")).try_cast("long").alias("weight"), F.collect_set("day").alias("seen")
     )
+    return totals.select("key_kind", "user_key", "tag", "weight", F.size("seen").cast("long").alias("days"), F.array_max("seen").alias("last_day"))
 
 
 # Sketches of 2^14 buckets err by less than 1 %, so 5 % is far outside what chance brings.

@@ -69,6 +69,21 @@ def test_lasting_profiles_follow_merged_users(spark):
     }
 
 
+def test_lasting_profiles_are_summed_in_one_shuffle(spark):
+    stored = spark.createDataFrame(
+        [("a", "device", "d2", "(x,1)"), ("a", "device", "d2", "(x,1)"), ("a", "device", "d1", "(x,1),(x,2)"), ("a", "device", None, "(x,1),(y,1)"), (None, "device", "d1", "(x,7)")],
+        "user_key string, key_kind string, day string, tags string",
+    )
+    readable, _ = history.split_by_readability(stored)
+    found = history.long_term_profiles(readable, spark.createDataFrame([], "id string, user_key string"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("device", "a", "x", 6, 2, "d2"), ("device", "a", "y", 1, 0, None), ("device", None, "x", 7, 1, "d1"),
+    }
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # One partial and one final aggregation: days are not dealt out apart from the weights.
+    assert plan.count("Aggregate(keys=[") == 2
+
+
 def test_two_days_load_into_one_store(spark, sf0001):
     store = scratch_path(spark, "lasting-store")
     first = exports.device_profile_load(spark, sf0001, store, "2026-12-01").count()
